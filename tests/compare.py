@@ -12,6 +12,8 @@ def _norm(v):
         if math.isnan(v):
             return "NaN"
         return v
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
@@ -30,7 +32,7 @@ def _key(row):
 
 
 def rows_of_spark(df):
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
+    return sorted((tuple(_norm(v) for v in tuple(r)) for r in df.collect()), key=_key)
 
 
 def rows_of_duck(con, sql):
