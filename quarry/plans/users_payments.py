@@ -330,6 +330,11 @@ def _jdbc_url(spark: SparkSession) -> str:
     return spark.conf.get("spark.quarry.jdbc.url", None) or EMBEDDED_JDBC_URL
 
 
+def _published_table(url: str) -> str:
+    """``public.analysis``; the embedded database reserves the word, so it is quoted there."""
+    return '"public".analysis' if url.startswith("jdbc:derby:") else "public.analysis"
+
+
 def users_payments_summary(spark: SparkSession, tables_dir: str, ds=DEFAULT_RUN_DATE) -> DataFrame:
     """Run the daily summary job on the tables in ``tables_dir``."""
     return publish_users_payments_summary(
@@ -349,8 +354,9 @@ def jdbc_write_replace(spark: SparkSession, tables_dir: str, ds=DEFAULT_RUN_DATE
     files.export_dated_parquet(summary, root, ds)
     exported = files.read_dated_parquet(spark, root, ds, ops.SUMMARY_COLUMNS)
     url = _jdbc_url(spark)
-    jdbc.jdbc_replace_table(exported, url, "public.analysis")
-    return jdbc.jdbc_table_scan(spark, url, "public.analysis").select(
+    table = _published_table(url)
+    jdbc.jdbc_replace_table(exported, url, table)
+    return jdbc.jdbc_table_scan(spark, url, table).select(
         F.col("city").cast("string"),
         F.col("total_orders").cast("long"),
         F.col("country").cast("string"),
@@ -361,3 +367,84 @@ def jdbc_write_replace(spark: SparkSession, tables_dir: str, ds=DEFAULT_RUN_DATE
 def parquet_prefix(spark: SparkSession, prefix: str) -> DataFrame:
     """Every row below a landing prefix of Parquet files."""
     return parquet_prefix_scan(spark, prefix)
+
+
+# The join query with placeholders bound to DataFrames by name, as users write it.
+JOIN_TEMPLATE = """
+SELECT u.cpf, u.city, u.country, u.first_name, u.last_name, u.date_birth,
+       p.order_id, p.amount, p.status
+FROM {users} u JOIN {payments} p ON u.cpf = p.cpf
+"""
+
+
+def sql_transform(spark: SparkSession, query: str, output_table: str | None = None, schema_location: str | None = None, **tables: DataFrame) -> DataFrame:
+    """Run SQL text whose ``{name}`` placeholders are bound to the given DataFrames.
+
+    Binding goes through ``spark.sql(query, **tables)``, so Spark plans the query with the
+    DataFrames as subqueries: no text templating, and filters and pruning still reach the
+    scans. With ``output_table`` the result is stored as that catalog table, replacing it.
+    """
+    result = spark.sql(query, **tables)
+    if output_table:
+        return catalog.replace_table(result, output_table, schema_location)
+    return result
+
+
+def sql_transform_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the join query as user SQL with ``{users}`` and ``{payments}`` bound; store it."""
+    location = f"{new_run_folder(spark, 'sql_transform')}/analytics.db"
+    return sql_transform(
+        spark,
+        JOIN_TEMPLATE,
+        "analytics.user_payments_sql",
+        location,
+        users=_users(spark, tables_dir),
+        payments=_payments(spark, tables_dir),
+    )
+
+
+def dataframe_transform(df: DataFrame, fn, *args, **kwargs) -> DataFrame:
+    """Apply a user's table-to-table function. Column names keep the case ``fn`` gives them."""
+    return df.transform(fn, *args, **kwargs)
+
+
+def grouped_pandas_transform(df: DataFrame, keys: list[str], fn, schema: str) -> DataFrame:
+    """Apply pandas code per key group with ``applyInPandas`` (Arrow batches, one group per call).
+
+    For user code written against pandas that splits by key. Each call holds one group in
+    memory, so the keys must spread the rows; prefer :func:`dataframe_transform` with
+    DataFrame operations when the logic can be expressed there.
+    """
+    return df.groupBy(*keys).applyInPandas(fn, schema)
+
+
+def _orders_and_mean_by_city(df: DataFrame) -> DataFrame:
+    """An example user function with mixed-case output names."""
+    totals = ops.totals_of_joined_rows(df)
+    return ops.city_measures(totals).select(
+        F.col("city").alias("City"),
+        F.col("total_orders").alias("totalOrders"),
+        F.col("avg_order_amount").alias("AVG_Amount"),
+    )
+
+
+def dataframe_transform_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply a user function with mixed-case column names to the joined rows."""
+    return dataframe_transform(join_users_payments(spark, tables_dir), _orders_and_mean_by_city)
+
+
+LOAD_TABLE_REPLACE_SQL = "SELECT cpf, order_id, amount, status FROM payments"
+MATERIALIZE_QUERY_SQL = JOIN_USERS_PAYMENTS_SQL
+REQUIRE_COLUMNS_SQL = JOIN_USERS_PAYMENTS_SQL
+SQL_TRANSFORM_SQL = JOIN_USERS_PAYMENTS_SQL
+EXPORT_DATED_PARQUET_SQL = f"SELECT *, DATE '2025-01-01' AS ds FROM ({JOIN_USERS_PAYMENTS_SQL})"
+JDBC_WRITE_REPLACE_SQL = USERS_PAYMENTS_SUMMARY_SQL
+BACKFILL_DATED_SUMMARIES_SQL = f"""
+SELECT d.ds, s.city, s.total_orders, s.country, s.avg_order_amount
+FROM (VALUES (DATE '2025-01-01'), (DATE '2025-01-02'), (DATE '2025-01-03')) d(ds),
+     ({USERS_PAYMENTS_SUMMARY_SQL}) s
+"""
+DATAFRAME_TRANSFORM_SQL = f"""
+WITH c AS ({OUTER_MERGE_SHARED_KEY_SQL})
+SELECT city AS "City", total_orders AS "totalOrders", avg_order_amount AS "AVG_Amount" FROM c
+"""
