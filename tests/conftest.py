@@ -62,3 +62,19 @@ def duck(tables_dir):
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     return con
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def odd_duck(odd_dir):
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{odd_dir}/{t}.parquet')")
+    return con
