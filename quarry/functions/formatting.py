@@ -35,6 +35,23 @@ def greeting_message(name: Column, craft: Column, greeting: Column) -> Column:
     return F.concat(name, F.lit(" is currently in space flying on the "), craft, F.lit("! "), greeting)
 
 
-def prices_json(prices: Column) -> Column:
-    """A price map as compact JSON in key order, NULL values printed as ``null``."""
-    return F.to_json(prices)
+def plain_double_text(x: Column) -> Column:
+    """A double as its shortest decimal text without exponent; whole numbers end in ``.0``.
+
+    Spark prints doubles like Java (``1.0E7``); those texts are rewritten through an exact
+    DECIMAL of the same digits, with trailing zeros dropped.
+    """
+    text = x.cast("string")
+    plain = F.regexp_replace(
+        F.regexp_replace(text.cast("decimal(38,18)").cast("string"), "0+$", ""), "\\.$", ".0"
+    )
+    return F.when(text.contains("E"), plain).otherwise(text)
+
+
+def prices_json(prices: Column, keys=("BTC", "ETH")) -> Column:
+    """A price map as compact JSON with ``keys`` in that order; NULL prints as ``null``."""
+    parts = []
+    for i, key in enumerate(keys):
+        value = F.coalesce(plain_double_text(prices[key]), F.lit("null"))
+        parts += [F.lit(("{" if i == 0 else ",") + f'"{key}":'), value]
+    return F.concat(*parts, F.lit("}"))
