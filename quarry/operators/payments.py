@@ -325,3 +325,35 @@ def split_order_payments(payments: DataFrame) -> DataFrame:
         )
         .where(F.col("rows") >= 2)
     )
+
+
+def status_variant_counts(payments: DataFrame) -> DataFrame:
+    """Payment rows per raw status text, with its trimmed lower-case form.
+
+    Shows how many rows the exact-text summaries keep apart as variants ('PAID', 'Paid ').
+    NULL status is its own row.
+    """
+    return payments.groupBy("status").agg(F.count(F.lit(1)).alias("payments")).select(
+        "status", F.lower(F.trim("status")).alias("normalized_status"), "payments"
+    )
+
+
+def digits_only(text: F.Column) -> F.Column:
+    """The digits of a taxpayer number written with or without dots and dash."""
+    return F.regexp_replace(text, "[^0-9]", "")
+
+
+def formatted_cpf_payments(users: DataFrame, payments: DataFrame) -> DataFrame:
+    """Payments the exact join drops that would match a user once both cpf are reduced to digits.
+
+    Both sides are semi/anti-joined on distinct keys, so repeated users never multiply rows
+    and a hot payer is deduplicated map-side before the shuffle.
+    """
+    exact = users.where(F.col("cpf").isNotNull()).select("cpf").distinct()
+    user_digits = users.where(F.col("cpf").isNotNull()).select(digits_only(F.col("cpf")).alias("digits")).distinct()
+    unmatched = payments.where(F.col("cpf").isNotNull()).join(exact, "cpf", "left_anti")
+    return (
+        unmatched.withColumn("digits", digits_only(F.col("cpf")))
+        .join(user_digits, "digits", "left_semi")
+        .select(*PAYMENT_COLUMNS, F.col("digits").alias("digits_cpf"))
+    )

@@ -448,3 +448,28 @@ DATAFRAME_TRANSFORM_SQL = f"""
 WITH c AS ({OUTER_MERGE_SHARED_KEY_SQL})
 SELECT city AS "City", total_orders AS "totalOrders", avg_order_amount AS "AVG_Amount" FROM c
 """
+
+
+STATUS_VARIANT_COUNTS_SQL = """
+SELECT status, lower(trim(status)) AS normalized_status, CAST(count(*) AS BIGINT) AS payments
+FROM payments GROUP BY status
+"""
+
+FORMATTED_CPF_PAYMENTS_SQL = """
+SELECT p.cpf, p.order_id, p.amount, p.status, regexp_replace(p.cpf, '[^0-9]', '', 'g') AS digits_cpf
+FROM payments p
+WHERE p.cpf IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM users u WHERE u.cpf = p.cpf)
+  AND EXISTS (SELECT 1 FROM users u WHERE u.cpf IS NOT NULL
+              AND regexp_replace(u.cpf, '[^0-9]', '', 'g') = regexp_replace(p.cpf, '[^0-9]', '', 'g'))
+"""
+
+
+def status_variant_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment rows per raw status variant."""
+    return ops.status_variant_counts(_payments(spark, tables_dir))
+
+
+def formatted_cpf_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments dropped only because their cpf is formatted differently from the user's."""
+    return ops.formatted_cpf_payments(_users(spark, tables_dir), _payments(spark, tables_dir))

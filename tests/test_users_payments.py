@@ -19,6 +19,8 @@ CASES = [
     (up.approx_distinct_payers_per_city, up.DISTINCT_PAYERS_PER_CITY_SQL),
     (up.heavy_hitter_payers, up.HEAVY_HITTER_PAYERS_SQL),
     (up.split_order_payments, up.SPLIT_ORDER_PAYMENTS_SQL),
+    (up.status_variant_counts, up.STATUS_VARIANT_COUNTS_SQL),
+    (up.formatted_cpf_payments, up.FORMATTED_CPF_PAYMENTS_SQL),
 ]
 
 
