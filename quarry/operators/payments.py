@@ -122,8 +122,42 @@ def merge_city_with_country(per_city: DataFrame, per_country: DataFrame) -> Data
 
 
 def summarize(totals: DataFrame) -> DataFrame:
-    """The published summary: orders per city merged with mean amount per country."""
-    return merge_city_with_country(orders_per_city(totals), avg_amount_per_country(totals))
+    """The published summary: orders per city merged with mean amount per country.
+
+    One pass computes both: a grouping-sets aggregate over ``(city)`` and ``(country)``
+    reads the input once and shuffles only partial sums. Its city rows and country rows are
+    then keyed by their text and folded by a second (small) aggregate, which is the full
+    outer merge on ``city = country`` without a self-join: a key with both a city and a
+    country row yields one row, any other key keeps NULLs on the missing side. The result
+    equals :func:`merge_city_with_country` of the two separate summaries.
+    """
+    gid = F.col("gid")
+    both = totals.groupingSets([["city"], ["country"]], "city", "country").agg(
+        F.grouping_id().alias("gid"),
+        F.sum("order_rows").cast("long").alias("total_orders"),
+        mean_of(F.sum("amount_total"), F.sum("amount_rows")).alias("avg_order_amount"),
+    )
+    city_row = (gid == 1) & F.col("city").isNotNull()
+    country_row = (gid == 2) & F.col("country").isNotNull()
+    keyed = both.where(city_row | country_row).select(
+        F.when(city_row, F.col("city")).otherwise(F.col("country")).alias("key"),
+        city_row.alias("is_city"),
+        country_row.alias("is_country"),
+        F.when(city_row, F.col("total_orders")).alias("total_orders"),
+        F.when(country_row, F.col("avg_order_amount")).alias("avg_order_amount"),
+    )
+    merged = keyed.groupBy("key").agg(
+        F.max("is_city").alias("has_city"),
+        F.max("is_country").alias("has_country"),
+        F.max("total_orders").alias("total_orders"),
+        F.max("avg_order_amount").alias("avg_order_amount"),
+    )
+    return merged.select(
+        F.when(F.col("has_city"), F.col("key")).alias("city"),
+        "total_orders",
+        F.when(F.col("has_country"), F.col("key")).alias("country"),
+        "avg_order_amount",
+    )
 
 
 def city_measures(totals: DataFrame) -> DataFrame:
