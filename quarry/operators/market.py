@@ -144,11 +144,16 @@ def tick_corrections(prices: DataFrame) -> DataFrame:
     )
 
 
+def hour_of(ts: F.Column) -> F.Column:
+    """A TIMESTAMP_NTZ truncated to the hour from its own fields (no session time zone)."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
 def hourly_vwap(clean: DataFrame) -> DataFrame:
     """Volume-weighted average price per symbol and hour over ticks with volume above 0."""
     return (
         clean.where(F.col("volume") > 0)
-        .groupBy("symbol", F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour"))
+        .groupBy("symbol", hour_of(F.col("ts")).alias("hour"))
         .agg(
             (F.sum(F.col("price") * F.col("volume")) / F.sum("volume")).alias("vwap"),
             F.sum("volume").alias("volume"),
