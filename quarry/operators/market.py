@@ -162,19 +162,26 @@ def hourly_vwap(clean: DataFrame) -> DataFrame:
     )
 
 
-def late_tick_arrivals(prices: DataFrame, threshold_us: int = 3_600_000_000, blocks: int = 4096) -> DataFrame:
+def late_tick_arrivals(
+    prices: DataFrame,
+    threshold_us: int = 3_600_000_000,
+    rows_per_block: int = 1_000_000,
+    max_blocks: int = 1 << 20,
+) -> DataFrame:
     """Ticks stamped earlier than the latest tick of any smaller ``seq``, by more than a threshold.
 
     The running maximum over the whole feed in ``seq`` order is computed without a global
-    sort in one task: ``seq`` is cut into at most ``blocks`` value ranges; within a block a
-    window gives the running maximum of earlier rows, and a prefix maximum over the (small)
-    table of block maxima supplies everything before the block.
+    sort in one task: ``seq`` is cut into value ranges (about ``rows_per_block`` rows each
+    when ``seq`` is dense, never more than ``max_blocks`` ranges); within a range a window
+    gives the running maximum of earlier rows, and a prefix maximum over the table of range
+    maxima (at most ``max_blocks`` rows, so it is broadcast) supplies everything before it.
     """
     spark: SparkSession = prices.sparkSession
     ticks = prices.dropDuplicates(["seq"]).select("seq", "symbol", "ts")
-    bounds = ticks.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+    bounds = ticks.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count(F.lit(1)).alias("n")).first()
     if bounds is None or bounds["lo"] is None:
         return spark.createDataFrame([], "seq BIGINT, symbol STRING, ts TIMESTAMP_NTZ, lateness_us BIGINT")
+    blocks = max(1, min(max_blocks, -(-int(bounds["n"]) // rows_per_block)))
     width = max(1, (int(bounds["hi"]) - int(bounds["lo"])) // blocks + 1)
     blocked = ticks.withColumn("block", F.floor((F.col("seq") - F.lit(bounds["lo"])) / F.lit(width)).cast("long"))
     inner = blocked.withColumn(
@@ -288,12 +295,8 @@ def tick_quality_report(prices: DataFrame, volumes: DataFrame, symbols=TRACKED_S
     )
 
 
-def _group_medians(ticks: DataFrame, keys: list[str]) -> DataFrame:
-    """Exact median price per group: the middle value, or the mean of the two middle values.
-
-    Ranks come from a sort-based window (which spills rather than holding a group in
-    memory) and group sizes from a separate aggregate, so no frame buffers a whole group.
-    """
+def _sorted_medians(ticks: DataFrame, keys: list[str]) -> DataFrame:
+    """Exact medians by a full sort of each group (used only where the bracket below fails)."""
     sizes = ticks.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     ranked = ticks.withColumn("r", F.row_number().over(Window.partitionBy(*keys).orderBy("price")))
     lo, hi = F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1
@@ -305,6 +308,66 @@ def _group_medians(ticks: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def group_medians(ticks: DataFrame, keys: list[str], accuracy: int = 10_000) -> DataFrame:
+    """Exact median price per group (mean of the two middle values for an even count).
+
+    No group is sorted whole. ``percentile_approx`` (rank error at most ``n / accuracy``)
+    brackets the middle ranks with two values ``lo <= hi``; a partial aggregate counts the
+    rows below ``lo`` and the ties at ``lo`` and ``hi``, and only the rows strictly between
+    them (about ``4n / accuracy`` per group) are sorted to read off the middle ranks. A
+    group whose bracket misses the middle ranks, which the error bound rules out, falls back
+    to a full sort.
+    """
+    margin = 2.0 / accuracy
+    stats = ticks.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("price", max(0.0, 0.5 - margin), accuracy).alias("lo"),
+        F.percentile_approx("price", min(1.0, 0.5 + margin), accuracy).alias("hi"),
+    )
+    p = F.col("price")
+    tagged = ticks.join(stats, keys)
+    counts = tagged.groupBy(*keys).agg(
+        F.first("n").alias("n"),
+        F.first("lo").alias("lo"),
+        F.first("hi").alias("hi"),
+        F.count(F.when(p < F.col("lo"), 1)).alias("below"),
+        F.count(F.when(p == F.col("lo"), 1)).alias("at_lo"),
+        F.count(F.when((p > F.col("lo")) & (p < F.col("hi")), 1)).alias("inside"),
+        F.count(F.when((p == F.col("hi")) & (F.col("hi") > F.col("lo")), 1)).alias("at_hi"),
+    )
+    k1, k2 = F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1
+    covered = (F.col("below") < k1) & (F.col("below") + F.col("at_lo") + F.col("inside") + F.col("at_hi") >= k2)
+    counts = counts.withColumn("covered", covered).withColumn("k1", k1).withColumn("k2", k2)
+    inner = (
+        tagged.where((p > F.col("lo")) & (p < F.col("hi")))
+        .select(*keys, "price")
+        .withColumn("r", F.row_number().over(Window.partitionBy(*keys).orderBy("price")))
+    )
+
+    def value_at(k: F.Column, inner_value: F.Column) -> F.Column:
+        below, at_lo, inside = F.col("below"), F.col("at_lo"), F.col("inside")
+        return (
+            F.when(k <= below + at_lo, F.col("lo"))
+            .when(k <= below + at_lo + inside, inner_value)
+            .otherwise(F.col("hi"))
+        )
+
+    ok = counts.where("covered")
+    r1 = F.col("k1") - F.col("below") - F.col("at_lo")
+    r2 = F.col("k2") - F.col("below") - F.col("at_lo")
+    picked = ok.join(inner, keys, "left").groupBy(*keys, "lo", "hi", "below", "at_lo", "inside", "k1", "k2").agg(
+        F.max(F.when(F.col("r") == r1, F.col("price"))).alias("inner_1"),
+        F.max(F.when(F.col("r") == r2, F.col("price"))).alias("inner_2"),
+    )
+    exact = picked.select(
+        *keys,
+        ((value_at(F.col("k1"), F.col("inner_1")) + value_at(F.col("k2"), F.col("inner_2"))) / 2).alias("m"),
+    )
+    missed = counts.where(~F.col("covered")).select(*keys)
+    fallback = _sorted_medians(ticks.join(missed, keys, "left_semi"), keys)
+    return exact.unionByName(fallback)
+
+
 def iterative_spike_filter(clean: DataFrame, tolerance: float = 0.2, max_rounds: int = 10_000) -> DataFrame:
     """Ticks removed by repeated median clipping per symbol and day, with the round.
 
@@ -319,7 +382,7 @@ def iterative_spike_filter(clean: DataFrame, tolerance: float = 0.2, max_rounds:
     removed_rounds = []
     for round_no in range(1, max_rounds + 1):
         candidates = kept if active is None else kept.join(active, keys, "left_semi")
-        medians = _group_medians(candidates, keys)
+        medians = group_medians(candidates, keys)
         removed = (
             candidates.join(medians, keys)
             .where(F.abs(F.col("price") - F.col("m")) > F.lit(tolerance) * F.col("m"))

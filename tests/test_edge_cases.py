@@ -244,3 +244,46 @@ def test_dated_read_prunes_other_dates(spark, summary_inputs):
         files.export_dated_parquet(users, root, d)
     plan = files.read_dated_parquet(spark, root, "2025-01-02")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(ds" in plan and "2025-01-02" in plan
+
+
+def test_group_medians_exact_with_ties_and_large_groups(spark):
+    import random
+
+    rnd = random.Random(3)
+    rows = []
+    groups = {
+        "odd": [rnd.random() for _ in range(101)],
+        "even": [rnd.random() for _ in range(100)],
+        "ties": [1.0] * 5000 + [2.0] * 4999 + [0.5] * 3,
+        "big": [rnd.gauss(0, 1) for _ in range(30001)],
+        "one": [7.0],
+        "two": [1.0, 4.0],
+        "lo_ties": [1.0] * 5001 + [1.5] + [2.0] * 4998,
+        "hi_ties": [1.0] * 4998 + [1.5] + [2.0] * 5001,
+    }
+    for g, values in groups.items():
+        rows += [(g, v) for v in values]
+    df = spark.createDataFrame(rows, "g STRING, price DOUBLE")
+    got = {r.g: r.m for r in mk.group_medians(df, ["g"], accuracy=1000).collect()}
+
+    def median(v):
+        s = sorted(v)
+        n = len(s)
+        return s[n // 2] if n % 2 else (s[n // 2 - 1] + s[n // 2]) / 2
+
+    assert got == {g: median(v) for g, v in groups.items()}
+
+
+def test_repeat_rows_spreads_large_counts(spark):
+    df = spark.createDataFrame([("a", 250_001), ("b", 0), ("c", 1)], "k STRING, n BIGINT")
+    out = rep.repeat_rows(df, "n", chunk=100_000)
+    assert {r.k: r["count"] for r in out.groupBy("k").count().collect()} == {"a": 250_001, "c": 1}
+
+
+def test_late_ticks_do_not_depend_on_block_size(spark, tables_dir):
+    from quarry.sources.tables import read_table
+
+    prices = read_table(spark, tables_dir, "prices")
+    one = sorted(map(tuple, mk.late_tick_arrivals(prices).collect()))
+    many = sorted(map(tuple, mk.late_tick_arrivals(prices, rows_per_block=97).collect()))
+    assert one == many and len(one) > 0
