@@ -7,15 +7,30 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for. AQE re-plans joins and shuffle partition counts at run
-# time and splits skewed join partitions (one payer can hold a large share of all payments).
+# time from real sizes (a side is broadcast only when its measured size is below the
+# threshold) and splits skewed join partitions, since one payer can hold a large share of
+# all payments. Scan splits and shuffle partitions target a few hundred MB per task, so a
+# 100 TB scan gives a few hundred thousand tasks whose partitions fit executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
     "spark.sql.session.timeZone": "UTC",
 }
 
 
+def with_recommended_conf(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """``builder`` with :data:`RECOMMENDED_CONF` applied (later ``config`` calls override)."""
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    return builder
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
