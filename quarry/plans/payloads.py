@@ -229,13 +229,17 @@ def price_payload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_price_snapshots(payloads: DataFrame, out_root: str) -> DataFrame:
     """The daily price job: snapshots, their report lines and the quarantine, all stored.
 
-    Extraction is checkpointed once and reused by the three outputs: Parquet snapshots and
-    quarantine, and a text dataset of report lines. Returns the stored snapshots.
+    The parsed payloads are persisted once and reused by the three outputs: Parquet snapshots
+    and quarantine, and a text dataset of report lines (a lost cached block is re-parsed
+    from the landed rows). Returns the stored snapshots.
     """
     spark = payloads.sparkSession
-    extracted = pp.extract_prices(payloads).checkpoint()
-    pp.price_snapshots(extracted).write.mode("overwrite").parquet(f"{out_root}/snapshots")
-    pp.price_payload_quarantine(extracted).write.mode("overwrite").parquet(f"{out_root}/quarantine")
+    extracted = pp.extract_prices(payloads).persist()
+    try:
+        pp.price_snapshots(extracted).write.mode("overwrite").parquet(f"{out_root}/snapshots")
+        pp.price_payload_quarantine(extracted).write.mode("overwrite").parquet(f"{out_root}/quarantine")
+    finally:
+        extracted.unpersist()
     stored = spark.read.parquet(f"{out_root}/snapshots")
     write_text_lines(pp.price_report_lines(stored), f"{out_root}/report", "line")
     return stored
@@ -249,7 +253,6 @@ def price_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two report lines per snapshot, also written as a text dataset."""
     lines = pp.price_report_lines(pp.price_snapshots(pp.extract_prices(_prices(spark, tables_dir))))
-    lines = lines.checkpoint()
     write_text_lines(lines, f"{new_run_folder(spark, 'price_report_lines')}/report", "line")
     return lines
 

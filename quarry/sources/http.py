@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import json
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -69,12 +68,3 @@ def fetch_json_payloads(
 
     return requests.repartition(n).mapInPandas(fetch, RESPONSE_SCHEMA)
 
-
-def is_json_object(text: str | None) -> bool:
-    """True when ``text`` parses as a JSON object (a small helper for callers' checks)."""
-    if text is None:
-        return False
-    try:
-        return isinstance(json.loads(text), dict)
-    except ValueError:
-        return False

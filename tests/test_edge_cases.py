@@ -287,3 +287,11 @@ def test_late_ticks_do_not_depend_on_block_size(spark, tables_dir):
     one = sorted(map(tuple, mk.late_tick_arrivals(prices).collect()))
     many = sorted(map(tuple, mk.late_tick_arrivals(prices, rows_per_block=97).collect()))
     assert one == many and len(one) > 0
+
+
+def test_outer_merge_equals_one_pass_summary(spark, tables_dir):
+    from quarry.plans import users_payments as up
+
+    totals = ops.joined_totals(up._users(spark, tables_dir), up._payments(spark, tables_dir))
+    merged = ops.merge_city_with_country(ops.orders_per_city(totals), ops.avg_amount_per_country(totals))
+    assert sorted(map(tuple, merged.collect()), key=repr) == sorted(map(tuple, ops.summarize(totals).collect()), key=repr)

@@ -22,7 +22,7 @@ users_rows = st.lists(st.tuples(cpfs, places, places), max_size=8)
 payment_rows = st.lists(st.tuples(cpfs, st.one_of(st.none(), st.integers(1, 5)), amounts), max_size=12)
 
 
-def reference_summary(users, payments):
+def expected_summary(users, payments):
     joined = [(u, p) for u in users for p in payments if u[0] is not None and u[0] == p[0]]
     cities, countries = {}, {}
     for (_, city, country), (_, order_id, amount) in joined:
@@ -47,7 +47,7 @@ def test_summary_matches_definition(spark, users, payments):
         "cpf STRING, city STRING, country STRING, first_name STRING, last_name STRING, date_birth DATE",
     )
     p = spark.createDataFrame([(c, o, a, "paid") for c, o, a in payments], "cpf STRING, order_id BIGINT, amount DOUBLE, status STRING")
-    expected = reference_summary(users, payments)
+    expected = expected_summary(users, payments)
     fast = {tuple(r) for r in ops.summarize(ops.joined_totals(u.repartition(3), p.repartition(4))).collect()}
     rows = {tuple(r) for r in ops.summarize(ops.totals_of_joined_rows(ops.join_users_payments(u, p))).collect()}
 
