@@ -46,6 +46,7 @@ def fetch_json_payloads(
     over at most ``max_partitions`` tasks to cap the load on the service; each task calls
     the transport with a timeout, one GET per row. Spark may rerun a task, so only
     idempotent GETs belong here, and the landed result should be stored before parsing.
+    A transport that raises is recorded as a row with NULL status and body and the error.
     """
     n = max(1, min(max_partitions, requests.rdd.getNumPartitions()))
 
@@ -53,7 +54,10 @@ def fetch_json_payloads(
         for pdf in batches:
             out = []
             for req in pdf.to_dict("records"):
-                status, body, error = transport(req, timeout)
+                try:
+                    status, body, error = transport(req, timeout)
+                except Exception as e:
+                    status, body, error = None, None, f"{type(e).__name__}: {e}"
                 out.append(
                     {
                         "payload_id": req["request_id"],
