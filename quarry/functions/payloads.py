@@ -46,13 +46,15 @@ def parse_roster_body(body: Column) -> tuple[Column, Column, Column]:
 
     ``parsed`` needs a JSON object whose ``number`` is a non-null integer and whose
     ``people`` is a non-null array of objects (elements that are not objects make the
-    array NULL). Absent ``craft`` or ``name`` members read as NULL.
+    array NULL, and a JSON null element fails the check). Absent ``craft`` or ``name``
+    members read as NULL.
     """
     fields = F.from_json(body, ROSTER_SCHEMA)
     parsed = F.coalesce(
         json_object(body).isNotNull()
         & fields["number"].isNotNull()
-        & fields["people"].isNotNull(),
+        & fields["people"].isNotNull()
+        & F.forall(fields["people"], lambda p: p.isNotNull()),
         F.lit(False),
     )
     return (

@@ -150,12 +150,18 @@ def hour_of(ts: F.Column) -> F.Column:
 
 
 def hourly_vwap(clean: DataFrame) -> DataFrame:
-    """Volume-weighted average price per symbol and hour over ticks with volume above 0."""
+    """Volume-weighted average price per symbol and hour over ticks with volume above 0.
+
+    ``price x volume`` is summed as DECIMAL(38,10) (price below 1e10, volume below 1e17; a
+    larger value fails the job rather than losing digits), so the result does not depend on
+    how the ticks are partitioned.
+    """
     return (
         clean.where(F.col("volume") > 0)
         .groupBy("symbol", hour_of(F.col("ts")).alias("hour"))
         .agg(
-            (F.sum(F.col("price") * F.col("volume")) / F.sum("volume")).alias("vwap"),
+            (F.sum(F.col("price").cast("decimal(20,10)") * F.col("volume").cast("decimal(17,0)")).cast("double")
+             / F.sum("volume")).alias("vwap"),
             F.sum("volume").alias("volume"),
             F.count(F.lit(1)).alias("n_ticks"),
         )

@@ -74,7 +74,8 @@ FROM prices WHERE symbol IS NOT NULL GROUP BY symbol, ts HAVING count(DISTINCT s
 """
 
 HOURLY_VWAP_SQL = f"""
-SELECT symbol, date_trunc('hour', ts) AS hour, sum(price * volume) / sum(volume) AS vwap,
+SELECT symbol, date_trunc('hour', ts) AS hour,
+       CAST(CAST(sum(CAST(CAST(price AS VARCHAR) AS DECIMAL(38,10)) * volume) AS VARCHAR) AS DOUBLE) / sum(volume) AS vwap,
        CAST(sum(volume) AS BIGINT) AS volume, CAST(count(*) AS BIGINT) AS n_ticks
 FROM ({CLEAN_MARKET_DATA_SQL}) WHERE volume > 0 GROUP BY symbol, date_trunc('hour', ts)
 """

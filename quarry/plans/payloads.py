@@ -105,7 +105,7 @@ FROM ({EXTRACTED_PRICES_SQL}) GROUP BY 1
 PRICE_SNAPSHOT_DAILY_STATS_SQL = f"""
 SELECT CAST(timezone('UTC', fetched_at) AS DATE) AS day, symbol, CAST(count(*) AS BIGINT) AS n_snapshots,
        min(price) AS min_price, max(price) AS max_price,
-       CAST(sum(CAST(price AS DECIMAL(38,10))) AS DOUBLE) / count(*) AS avg_price,
+       CAST(CAST(sum(CAST(CAST(price AS VARCHAR) AS DECIMAL(38,10))) AS VARCHAR) AS DOUBLE) / count(*) AS avg_price,
        arg_min(price, (fetched_at, payload_id)) AS first_price,
        arg_max(price, (fetched_at, payload_id)) AS last_price
 FROM ({_PRICE_ROWS_SQL}) WHERE price IS NOT NULL GROUP BY 1, 2

@@ -24,9 +24,11 @@ DEFAULT_RUN_DATE = dt.date(2025, 1, 1)
 # so a cluster sets spark.quarry.jdbc.url to a shared database instead.
 EMBEDDED_JDBC_URL = "jdbc:derby:memory:quarry;create=true"
 
-# Mean of the amounts with NaN and NULL skipped, summed exactly as DECIMAL(38,10).
+# Mean of the amounts with NaN and NULL skipped, summed exactly as DECIMAL(38,10). Doubles go
+# through text both ways, so the decimal digits are the shortest decimal form of each double,
+# as in Spark's casts.
 _MEAN = (
-    "CAST(sum(CAST(CASE WHEN NOT isnan(p.amount) THEN p.amount END AS DECIMAL(38,10))) AS DOUBLE)"
+    "CAST(CAST(sum(CAST(CAST(CASE WHEN NOT isnan(p.amount) THEN p.amount END AS VARCHAR) AS DECIMAL(38,10))) AS VARCHAR) AS DOUBLE)"
     " / nullif(count(CASE WHEN NOT isnan(p.amount) THEN 1 END), 0)"
 )
 
@@ -77,7 +79,7 @@ WHERE u.cpf IS NOT NULL AND NOT EXISTS (SELECT 1 FROM payments p WHERE p.cpf = u
 
 PAYMENT_STATUS_BY_COUNTRY_SQL = """
 SELECT u.country, p.status, CAST(count(*) AS BIGINT) AS payments,
-       CAST(sum(CAST(CASE WHEN NOT isnan(p.amount) THEN p.amount END AS DECIMAL(38,10))) AS DOUBLE)
+       CAST(CAST(sum(CAST(CAST(CASE WHEN NOT isnan(p.amount) THEN p.amount END AS VARCHAR) AS DECIMAL(38,10))) AS VARCHAR) AS DOUBLE)
          AS total_amount
 FROM users u JOIN payments p ON u.cpf = p.cpf
 WHERE u.country IS NOT NULL
@@ -101,7 +103,7 @@ ORDER BY rank LIMIT 10
 TOP_PAYERS_BY_AMOUNT_SQL = """
 WITH t AS (
   SELECT cpf,
-         CAST(sum(CAST(CASE WHEN NOT isnan(amount) THEN amount END AS DECIMAL(38,10))) AS DOUBLE)
+         CAST(CAST(sum(CAST(CAST(CASE WHEN NOT isnan(amount) THEN amount END AS VARCHAR) AS DECIMAL(38,10))) AS VARCHAR) AS DOUBLE)
            AS total_amount,
          CAST(count(*) AS BIGINT) AS payments
   FROM payments WHERE cpf IS NOT NULL GROUP BY cpf)
@@ -137,7 +139,7 @@ WITH d AS (SELECT cpf, order_id, amount, status, count(*) AS copies
            GROUP BY cpf, order_id, amount, status)
 SELECT order_id, CAST(sum(copies) AS BIGINT) AS rows, CAST(count(*) AS BIGINT) AS distinct_rows,
        CAST(count(DISTINCT cpf) AS BIGINT) AS payers,
-       CAST(sum(CAST(CASE WHEN NOT isnan(amount) THEN amount END AS DECIMAL(38,10))) AS DOUBLE)
+       CAST(CAST(sum(CAST(CAST(CASE WHEN NOT isnan(amount) THEN amount END AS VARCHAR) AS DECIMAL(38,10))) AS VARCHAR) AS DOUBLE)
          AS total_amount
 FROM d GROUP BY order_id HAVING sum(copies) >= 2
 """
