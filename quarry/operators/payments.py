@@ -328,17 +328,29 @@ def amount_quantiles_per_country(
     )
 
 
-def heavy_hitter_payers(payments: DataFrame, share: float = 0.01) -> DataFrame:
+def heavy_hitter_payers(payments: DataFrame, share: float = 0.01, candidate_share: float = 0.005) -> DataFrame:
     """Payers holding at least ``share`` of all payment rows with a non-NULL ``cpf``.
 
-    Counts come from a partially aggregated ``groupBy``: each task keeps one counter per key
-    it sees and spills when its memory fills, so no task or driver ever holds all keys. Only
-    the row total (one number) is brought to the driver to set the threshold.
+    Bounded memory in two passes. ``freqItems`` (the frequent-items algorithm of Karp,
+    Schenker and Papadimitriou, run on the JVM) keeps at most ``1 / candidate_share``
+    counters per task and returns every key above ``candidate_share`` of the rows, possibly
+    with a few false candidates. The candidates, at most ``1 / candidate_share`` keys, are
+    broadcast and their rows counted exactly; keys below ``share`` are then dropped.
+    ``est_payments`` is the exact row count of the payer.
     """
-    counted = payments.where(F.col("cpf").isNotNull()).groupBy("cpf").agg(
-        F.count(F.lit(1)).alias("est_payments")
+    spark = payments.sparkSession
+    keyed = payments.where(F.col("cpf").isNotNull()).select("cpf")
+    found = keyed.stat.freqItems(["cpf"], support=candidate_share).first()
+    candidates = [c for c in (found[0] if found else []) if c is not None]
+    if not candidates:
+        return spark.createDataFrame([], "cpf STRING, est_payments BIGINT")
+    wanted = spark.createDataFrame([(c,) for c in candidates], "cpf STRING")
+    counted = (
+        keyed.join(F.broadcast(wanted), "cpf", "left_semi")
+        .groupBy("cpf")
+        .agg(F.count(F.lit(1)).alias("est_payments"))
     )
-    total = counted.agg(F.sum("est_payments")).first()[0] or 0
+    total = keyed.count()
     return counted.where(F.col("est_payments") >= F.lit(share * total))
 
 
