@@ -325,10 +325,9 @@ def group_medians(ticks: DataFrame, keys: list[str], accuracy: int = 10_000) ->
     to a full sort.
     """
     margin = 2.0 / accuracy
-    stats = ticks.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("price", max(0.0, 0.5 - margin), accuracy).alias("lo"),
-        F.percentile_approx("price", min(1.0, 0.5 + margin), accuracy).alias("hi"),
+    bracket = F.percentile_approx("price", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy)
+    stats = ticks.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), bracket.alias("b")).select(
+        *keys, "n", F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi")
     )
     p = F.col("price")
     tagged = ticks.join(stats, keys)
