@@ -7,8 +7,11 @@ The ``*_SQL`` constants state the results in plain SQL over tables named ``price
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators import market as mk
+from quarry.operators import price_payloads as pp
+from quarry.plans.payloads import PRICE_SNAPSHOT_DAILY_STATS_SQL
 from quarry.session import new_run_folder
 from quarry.sources.tables import read_table
 
@@ -133,6 +136,14 @@ FROM u GROUP BY source, symbol
 """
 
 
+PRICE_SOURCE_DIVERGENCE_SQL = f"""
+SELECT b.symbol, b.day, s.last_price AS snapshot_last, b.close AS tick_close,
+       s.last_price / b.close - 1 AS rel_diff
+FROM ({PRICE_SNAPSHOT_DAILY_STATS_SQL}) s JOIN ({AGGREGATE_MARKET_METRICS_SQL}) b
+  ON s.symbol = b.symbol AND s.day = b.day
+"""
+
+
 def _prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "prices")
 
@@ -245,3 +256,23 @@ def next_day_direction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next-day direction scores per coin and day from a model trained on earlier days."""
     bars = _bars(spark, tables_dir).checkpoint()
     return mk.next_day_direction_model(bars, mk.market_trends(bars))
+
+
+def price_source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily BTC and ETH prices from the snapshot feed next to the tick feed's close.
+
+    Reconciles the two price pipelines: per day and symbol present in both, the last
+    snapshot price of the day (landed price payloads), the close of the daily bar (cleaned
+    ticks), and ``rel_diff = snapshot_last / tick_close - 1``. Both inputs hold one row per
+    symbol and day, so the join is small.
+    """
+    payloads = read_table(spark, tables_dir, "price_payloads")
+    snaps = pp.price_snapshot_daily_stats(pp.build_price_map(pp.extract_prices(payloads)))
+    bars = _bars(spark, tables_dir)
+    return snaps.join(bars, ["symbol", "day"]).select(
+        "symbol",
+        "day",
+        F.col("last_price").alias("snapshot_last"),
+        F.col("close").alias("tick_close"),
+        (F.col("last_price") / F.col("close") - F.lit(1.0)).alias("rel_diff"),
+    )

@@ -200,6 +200,7 @@ def _prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "price_payloads")
 
 
+
 def _rosters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "roster_payloads")
 

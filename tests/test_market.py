@@ -18,6 +18,7 @@ CASES = [
     (mp.top_volatile_days, mp.TOP_VOLATILE_DAYS_SQL),
     (mp.missing_trading_days, mp.MISSING_TRADING_DAYS_SQL),
     (mp.tick_quality_report, mp.TICK_QUALITY_REPORT_SQL),
+    (mp.price_source_divergence, mp.PRICE_SOURCE_DIVERGENCE_SQL),
 ]
 
 
