@@ -10,7 +10,7 @@ trends run over hold one row per symbol and day, small however many ticks there
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Coins the market job tracks, matched as exact text.
@@ -44,22 +44,22 @@ def filter_symbols(prices: DataFrame, volumes: DataFrame, symbols=TRACKED_SYMBOL
     )
 
 
-def valid_price() -> F.Column:
+def valid_price() -> Column:
     """A usable price: not NULL, not NaN and above zero (NaN compares above every number)."""
     p = F.col("price")
     return p.isNotNull() & ~F.isnan(p) & (p > 0)
 
 
-def valid_volume() -> F.Column:
+def valid_volume() -> Column:
     """A usable volume: not NULL and not negative; zero stays."""
     return F.col("volume").isNotNull() & (F.col("volume") >= 0)
 
 
-def _keyed() -> F.Column:
+def _keyed() -> Column:
     return F.col("symbol").isNotNull() & F.col("ts").isNotNull()
 
 
-def latest_valid(ticks: DataFrame, value: str, valid: F.Column) -> DataFrame:
+def latest_valid(ticks: DataFrame, value: str, valid: Column) -> DataFrame:
     """Valid rows only, then the highest ``seq`` per ``(symbol, ts)``.
 
     Validity is judged first, so an invalid correction leaves the earlier valid row in force.
@@ -118,7 +118,7 @@ def market_trends(
     return measured.withColumn("trend", F.concat(direction, flag))
 
 
-def volatility_alert(text: F.Column) -> F.Column:
+def volatility_alert(text: Column) -> Column:
     """The alert for a trend text: case-sensitive match of 'high volatility'; NULL gives none."""
     return F.when(text.contains(HIGH_VOLATILITY), F.lit(ALERT_TEXT)).otherwise(F.lit(NO_ALERT_TEXT))
 
@@ -144,7 +144,7 @@ def tick_corrections(prices: DataFrame) -> DataFrame:
     )
 
 
-def hour_of(ts: F.Column) -> F.Column:
+def hour_of(ts: Column) -> Column:
     """A TIMESTAMP_NTZ truncated to the hour from its own fields (no session time zone)."""
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
@@ -278,7 +278,7 @@ def tick_quality_report(prices: DataFrame, volumes: DataFrame, symbols=TRACKED_S
     ``rows = null_value + invalid_value + superseded + kept``. Rows with a NULL ``ts`` cannot
     occur (the tables promise ``ts``); they would count as invalid.
     """
-    def one(df: DataFrame, source: str, value: str, valid: F.Column) -> DataFrame:
+    def one(df: DataFrame, source: str, value: str, valid: Column) -> DataFrame:
         scoped = df.where(F.col("symbol").isin(list(symbols)))
         null_v = F.col(value).isNull()
         ok = F.col("ts").isNotNull() & valid
@@ -349,7 +349,7 @@ def group_medians(ticks: DataFrame, keys: list[str], accuracy: int = 10_000) ->
         .withColumn("r", F.row_number().over(Window.partitionBy(*keys).orderBy("price")))
     )
 
-    def value_at(k: F.Column, inner_value: F.Column) -> F.Column:
+    def value_at(k: Column, inner_value: Column) -> Column:
         below, at_lo, inside = F.col("below"), F.col("at_lo"), F.col("inside")
         return (
             F.when(k <= below + at_lo, F.col("lo"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.money import amount_or_null, exact_sum, mean_of, present_count
@@ -384,7 +384,7 @@ def status_variant_counts(payments: DataFrame) -> DataFrame:
     )
 
 
-def digits_only(text: F.Column) -> F.Column:
+def digits_only(text: Column) -> Column:
     """The digits of a taxpayer number written with or without dots and dash."""
     return F.regexp_replace(text, "[^0-9]", "")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.formatting import greeting_message
@@ -43,7 +43,7 @@ def parse_roster(payloads: DataFrame) -> DataFrame:
     )
 
 
-def _succeeded() -> F.Column:
+def _succeeded() -> Column:
     return F.col("status").between(200, 299) & F.col("parsed")
 
 
@@ -52,7 +52,7 @@ def successful_rosters(parsed: DataFrame) -> DataFrame:
     return parsed.where(_succeeded())
 
 
-def _people_literal(people) -> F.Column:
+def _people_literal(people) -> Column:
     return F.array(
         *[F.struct(F.lit(c).cast("string").alias("craft"), F.lit(n).cast("string").alias("name")) for c, n in people]
     ).cast(PERSON_TYPE)
