@@ -276,3 +276,22 @@ def price_source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("close").alias("tick_close"),
         (F.col("last_price") / F.col("close") - F.lit(1.0)).alias("rel_diff"),
     )
+
+
+# Rounds of median clipping as a recursive query: each round recomputes the median of the
+# ticks a group still keeps, marks those too far from it, and continues only for groups that
+# lost a tick in that round.
+ITERATIVE_SPIKE_FILTER_SQL = f"""
+WITH RECURSIVE c AS ({CLEAN_MARKET_DATA_SQL}),
+rec(symbol, day, ts, price, it, status) AS (
+  SELECT symbol, CAST(ts AS DATE), ts, price, 0, 'kept' FROM c
+  UNION ALL
+  SELECT symbol, day, ts, price, it + 1, CASE WHEN removed THEN 'removed' ELSE 'kept' END
+  FROM (SELECT *, sum(CASE WHEN removed THEN 1 ELSE 0 END) OVER (PARTITION BY symbol, day) AS n_removed
+        FROM (SELECT *, abs(price - m) > 0.2 * m AS removed
+              FROM (SELECT *, median(price) OVER (PARTITION BY symbol, day) AS m
+                    FROM rec WHERE status = 'kept')))
+  WHERE n_removed > 0
+)
+SELECT symbol, ts, price, CAST(it AS INTEGER) AS round FROM rec WHERE status = 'removed'
+"""
