@@ -99,3 +99,20 @@ def _first_per_key(rows, held):
         elif n is None or n < out[k]:
             out[k] = n
     return out
+
+
+@SETTINGS
+@given(
+    st.lists(st.tuples(keys, names), max_size=4, unique_by=lambda r: r[0]),
+    st.lists(st.tuples(st.one_of(keys, st.none()), names), max_size=10),
+)
+def test_copy_accounts_for_every_source_row(spark, target_rows, batch_rows):
+    target = _drivers(spark, target_rows)
+    batch = _drivers(spark, batch_rows)
+    counts = rep.replication_counts(batch, target).first()
+    assert counts.source_rows == len(batch_rows)
+    assert counts.source_rows == counts.null_key_rows + counts.duplicate_rows + counts.existing_keys + counts.inserted_rows
+    quarantined = rep.key_quarantine(batch).collect()
+    assert len(quarantined) == counts.null_key_rows + counts.duplicate_rows
+    chosen = {(r.driver_id, r.name) for r in rep.first_row_per_key(batch).collect()}
+    assert chosen == set(_first_per_key(batch_rows, set()).items())
