@@ -38,7 +38,12 @@ def shared_folder(spark: SparkSession) -> str:
     any host can read what others wrote. A session without the setting is rejected rather
     than silently falling back to a machine-local folder.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        try:
+            folder = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            folder = None
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: jobs that store results need a shared folder"

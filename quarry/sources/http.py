@@ -43,12 +43,12 @@ def fetch_json_payloads(
 
     ``requests`` holds ``request_id`` (becomes ``payload_id``), ``url`` and optionally
     ``params`` (a map), plus any columns a custom ``transport`` needs. Requests are spread
-    over at most ``max_partitions`` tasks to cap the load on the service; each task calls
+    over ``max_partitions`` tasks, which caps the concurrent load on the service; each task calls
     the transport with a timeout, one GET per row. Spark may rerun a task, so only
     idempotent GETs belong here, and the landed result should be stored before parsing.
     A transport that raises is recorded as a row with NULL status and body and the error.
     """
-    n = max(1, min(max_partitions, requests.rdd.getNumPartitions()))
+    n = max(1, max_partitions)
 
     def fetch(batches):
         for pdf in batches:
