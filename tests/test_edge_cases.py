@@ -295,3 +295,18 @@ def test_outer_merge_equals_one_pass_summary(spark, tables_dir):
     totals = ops.joined_totals(up._users(spark, tables_dir), up._payments(spark, tables_dir))
     merged = ops.merge_city_with_country(ops.orders_per_city(totals), ops.avg_amount_per_country(totals))
     assert sorted(map(tuple, merged.collect()), key=repr) == sorted(map(tuple, ops.summarize(totals).collect()), key=repr)
+
+
+def test_time_results_do_not_depend_on_session_zone(spark, tables_dir):
+    from quarry.plans import market as mp
+    from quarry.plans import payloads as pl
+
+    jobs = [pl.stamp_iso_timestamp, pl.daily_payload_outcomes, pl.price_snapshot_daily_stats, mp.hourly_vwap, mp.aggregate_market_metrics]
+    before = [sorted(map(tuple, j(spark, tables_dir).collect()), key=repr) for j in jobs]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        after = [sorted(map(tuple, j(spark, tables_dir).collect()), key=repr) for j in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after
