@@ -310,3 +310,14 @@ def test_time_results_do_not_depend_on_session_zone(spark, tables_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert before == after
+
+
+def test_backfill_overlapping_ranges_keep_one_copy_per_date(spark, summary_inputs):
+    from quarry.plans import users_payments as up
+
+    users, payments = summary_inputs
+    root = f"{new_run_folder(spark, 'edge_backfill')}/analysis"
+    up.backfill_summaries(users, payments, root, dt.date(2025, 1, 1), dt.date(2025, 1, 3))
+    stored = up.backfill_summaries(users, payments, root, dt.date(2025, 1, 2), dt.date(2025, 1, 4))
+    per_day = {r.ds: r["count"] for r in stored.groupBy("ds").count().collect()}
+    assert per_day == {dt.date(2025, 1, d): len(EXPECTED_SUMMARY) for d in (1, 2, 3, 4)}
