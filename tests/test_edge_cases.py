@@ -321,3 +321,16 @@ def test_backfill_overlapping_ranges_keep_one_copy_per_date(spark, summary_input
     stored = up.backfill_summaries(users, payments, root, dt.date(2025, 1, 2), dt.date(2025, 1, 4))
     per_day = {r.ds: r["count"] for r in stored.groupBy("ds").count().collect()}
     assert per_day == {dt.date(2025, 1, d): len(EXPECTED_SUMMARY) for d in (1, 2, 3, 4)}
+
+
+def test_catalog_loads_replace_instead_of_appending(spark, small_dir):
+    run = new_run_folder(spark, "edge_catalog")
+    schema = f"edge_{uuid.uuid4().hex[:8]}"
+    prefix = f"{small_dir}/payments.parquet"
+    first = catalog.load_table_replace(spark, prefix, f"{schema}.payments", f"{run}/{schema}.db").count()
+    second = catalog.load_table_replace(spark, prefix, f"{schema}.payments", f"{run}/{schema}.db").count()
+    assert first == second == spark.read.parquet(prefix).count()
+    joined = ops.join_users_payments(spark.read.parquet(f"{small_dir}/users.parquet"), spark.read.parquet(prefix))
+    catalog.materialize_query(joined, f"{schema}.user_payments")
+    again = catalog.materialize_query(joined, f"{schema}.user_payments")
+    assert again.count() == joined.count()
