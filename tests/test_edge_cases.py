@@ -334,3 +334,14 @@ def test_catalog_loads_replace_instead_of_appending(spark, small_dir):
     catalog.materialize_query(joined, f"{schema}.user_payments")
     again = catalog.materialize_query(joined, f"{schema}.user_payments")
     assert again.count() == joined.count()
+
+
+def test_identity_clusters_follow_long_chains(spark):
+    rows = []
+    for k in range(40):
+        # made up for the test: keys linked in one chain through alternating phone and mail pairs
+        rows.append(("PL", f"ph{k // 2}", None, f"em{(k + 1) // 2}", Decimal("1.00"), "n", Decimal("0.00"), "s", None, f"D{k:02d}", 1, "car"))
+    rows.append(("PL", "lonely", None, None, Decimal("1.00"), "n", Decimal("0.00"), "s", None, "Z99", 1, "car"))
+    df = spark.createDataFrame(rows, rep.DRIVER_SCHEMA).drop("license_plate").withColumn("license_plate", F.lit(None).cast("string"))
+    got = {r.driver_id: (r.cluster_id, r.cluster_size) for r in rep.identity_clusters(df).collect()}
+    assert got == {**{f"D{k:02d}": ("D00", 40) for k in range(40)}, "Z99": ("Z99", 1)}
