@@ -403,3 +403,30 @@ def formatted_cpf_payments(users: DataFrame, payments: DataFrame) -> DataFrame:
         .join(user_digits, "digits", "left_semi")
         .select(*PAYMENT_COLUMNS, F.col("digits").alias("digits_cpf"))
     )
+
+
+# Accented Latin letters and the plain letters they fold to when comparing city names.
+ACCENTED = "áàâãäåéèêëíìîïóòôõöúùûüçñý"
+UNACCENTED = "aaaaaaeeeeiiiiooooouuuucny"
+
+
+def city_key(city: Column) -> Column:
+    """A comparison key for city text: trimmed, lower-cased, common Latin accents removed."""
+    return F.translate(F.lower(F.trim(city)), ACCENTED, UNACCENTED)
+
+
+def city_name_variants(users: DataFrame) -> DataFrame:
+    """City texts that differ only by case, surrounding spaces or accents.
+
+    One row per raw city text whose key (:func:`city_key`) is shared with another text:
+    ``city_key``, ``city``, ``users`` (rows with that exact text) and ``spellings`` (distinct
+    texts with that key). Users are first reduced to distinct city texts, so the per-key
+    count and the join run over that small table.
+    """
+    per_text = users.where(F.col("city").isNotNull()).groupBy("city").agg(F.count(F.lit(1)).alias("users"))
+    keyed = per_text.withColumn("city_key", city_key(F.col("city")))
+    spellings = keyed.groupBy("city_key").agg(F.count(F.lit(1)).alias("spellings"))
+    return (
+        keyed.join(spellings.where(F.col("spellings") > 1), "city_key")
+        .select("city_key", "city", "users", "spellings")
+    )

@@ -471,3 +471,18 @@ def status_variant_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def formatted_cpf_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payments dropped only because their cpf is formatted differently from the user's."""
     return ops.formatted_cpf_payments(_users(spark, tables_dir), _payments(spark, tables_dir))
+
+
+CITY_NAME_VARIANTS_SQL = f"""
+WITH t AS (SELECT city, count(*) AS users,
+                  translate(lower(trim(city)), '{ops.ACCENTED}', '{ops.UNACCENTED}') AS city_key
+           FROM users WHERE city IS NOT NULL GROUP BY city),
+k AS (SELECT city_key, count(*) AS spellings FROM t GROUP BY city_key HAVING count(*) > 1)
+SELECT t.city_key, t.city, CAST(t.users AS BIGINT) AS users, CAST(k.spellings AS BIGINT) AS spellings
+FROM t JOIN k USING (city_key)
+"""
+
+
+def city_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City spellings that collapse to the same key."""
+    return ops.city_name_variants(_users(spark, tables_dir))

@@ -21,6 +21,7 @@ CASES = [
     (up.split_order_payments, up.SPLIT_ORDER_PAYMENTS_SQL),
     (up.status_variant_counts, up.STATUS_VARIANT_COUNTS_SQL),
     (up.formatted_cpf_payments, up.FORMATTED_CPF_PAYMENTS_SQL),
+    (up.city_name_variants, up.CITY_NAME_VARIANTS_SQL),
 ]
 
 
