@@ -345,3 +345,15 @@ def test_identity_clusters_follow_long_chains(spark):
     df = spark.createDataFrame(rows, rep.DRIVER_SCHEMA).drop("license_plate").withColumn("license_plate", F.lit(None).cast("string"))
     got = {r.driver_id: (r.cluster_id, r.cluster_size) for r in rep.identity_clusters(df).collect()}
     assert got == {**{f"D{k:02d}": ("D00", 40) for k in range(40)}, "Z99": ("Z99", 1)}
+
+
+def test_create_table_if_absent_creates_typed_empty_table(spark):
+    run = new_run_folder(spark, "edge_create")
+    schema = f"edge_{uuid.uuid4().hex[:8]}"
+    table = f"{schema}.drivers"
+    created = catalog.create_table_if_absent(spark, table, rep.DRIVER_SCHEMA, f"{run}/{schema}.db")
+    assert created.count() == 0
+    assert [(f.name, f.dataType) for f in created.schema] == [(f.name, f.dataType) for f in rep.DRIVER_SCHEMA]
+    rp.insert_if_absent(spark, table, _driver(spark, [("k", "x")]))
+    again = catalog.create_table_if_absent(spark, table, rep.DRIVER_SCHEMA, f"{run}/{schema}.db")
+    assert [(r.driver_id, r.name) for r in again.collect()] == [("k", "x")]
