@@ -378,15 +378,19 @@ def iterative_spike_filter(clean: DataFrame, tolerance: float = 0.2, max_rounds:
 
     Each round computes the median ``m`` of the ticks a group still keeps and removes those
     with ``|price - m| > tolerance * m``. A group whose round removes nothing is finished, so
-    later rounds only revisit groups that changed. Kept ticks and each round's removals are
-    checkpointed to the shared folder, keeping lineage flat across rounds.
+    later rounds only revisit groups that changed. The clean ticks are written once to the
+    shared folder; a round's candidates are those ticks of the still-active groups minus the
+    ticks removed so far (a small set), so no round rewrites the full tick history.
     """
     keys = ["symbol", "day"]
-    kept = clean.select("symbol", "ts", "price", F.to_date("ts").alias("day")).checkpoint()
+    base = clean.select("symbol", "ts", "price", F.to_date("ts").alias("day")).checkpoint()
     active = None
+    removed_so_far = None
     removed_rounds = []
     for round_no in range(1, max_rounds + 1):
-        candidates = kept if active is None else kept.join(active, keys, "left_semi")
+        candidates = base if active is None else base.join(active, keys, "left_semi")
+        if removed_so_far is not None:
+            candidates = candidates.join(removed_so_far, ["symbol", "ts"], "left_anti")
         medians = group_medians(candidates, keys)
         removed = (
             candidates.join(medians, keys)
@@ -397,7 +401,8 @@ def iterative_spike_filter(clean: DataFrame, tolerance: float = 0.2, max_rounds:
         if removed.isEmpty():
             break
         removed_rounds.append(removed.drop("day"))
-        kept = kept.join(removed.select("symbol", "ts"), ["symbol", "ts"], "left_anti").checkpoint()
+        gone = removed.select("symbol", "ts")
+        removed_so_far = gone if removed_so_far is None else removed_so_far.unionByName(gone)
         active = removed.select(*keys).distinct()
     else:
         raise RuntimeError(f"spike filter did not settle in {max_rounds} rounds")
