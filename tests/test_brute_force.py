@@ -123,3 +123,27 @@ def test_heavy_hitters_bounds(spark, tables_dir):
             assert cpf not in got
     for cpf, est in got.items():
         assert abs(est - counts[cpf]) <= 0.005 * n
+
+
+def test_direction_model_learns_momentum_on_held_out_days(spark):
+    """Made up for the test: prices that move in runs of five days, so today's move predicts tomorrow's."""
+    import datetime as dt
+
+    from quarry.operators import market as mk
+
+    rows = []
+    for s, sym in enumerate(["BTC", "ETH", "ADA", "LUNA", "SOL"]):
+        close = 100.0 + s
+        for d in range(300):
+            step = 1.02 if ((d + s) // 5) % 2 == 0 else 0.98
+            close *= step
+            day = dt.date(2025, 1, 1) + dt.timedelta(days=d)
+            rows.append((sym, day, close, close * 1.01, close * 0.99, close, 1000, 10))
+    bars = spark.createDataFrame(
+        rows, "symbol STRING, day DATE, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume BIGINT, n_ticks BIGINT"
+    )
+    scored = mk.next_day_direction_model(bars, mk.market_trends(bars)).toPandas()
+    test = scored[scored["split"] == "test"]
+    assert len(test) > 100
+    accuracy = (test["predicted_up"] == test["label"]).mean()
+    assert accuracy > 0.7
