@@ -13,13 +13,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 OBJECT_AS_TEXT = "MAP<STRING,STRING>"
+# Parse strict JSON only: no single-quoted strings and no NaN or Infinity number tokens.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 ROSTER_SCHEMA = "number INT, people ARRAY<STRUCT<craft: STRING, name: STRING>>"
 PERSON_TYPE = "ARRAY<STRUCT<craft: STRING, name: STRING>>"
 
 
 def json_object(text: Column) -> Column:
     """The members of a JSON object as raw JSON text per key; NULL unless ``text`` is an object."""
-    return F.from_json(text, OBJECT_AS_TEXT)
+    return F.from_json(text, OBJECT_AS_TEXT, STRICT_JSON)
 
 
 def member_number(obj_text: Column, member: str) -> tuple[Column, Column]:
@@ -29,7 +31,7 @@ def member_number(obj_text: Column, member: str) -> tuple[Column, Column]:
     number or JSON null; ``value`` is that number as DOUBLE (NULL for JSON null).
     """
     members = json_object(obj_text)
-    value = F.from_json(obj_text, f"`{member}` DOUBLE")[member]
+    value = F.from_json(obj_text, f"`{member}` DOUBLE", STRICT_JSON)[member]
     present = members.isNotNull() & F.map_contains_key(members, F.lit(member))
     raw = members[member]
     ok = present & (raw.isNull() | value.isNotNull())
@@ -49,7 +51,7 @@ def parse_roster_body(body: Column) -> tuple[Column, Column, Column]:
     array NULL, and a JSON null element fails the check). Absent ``craft`` or ``name``
     members read as NULL.
     """
-    fields = F.from_json(body, ROSTER_SCHEMA)
+    fields = F.from_json(body, ROSTER_SCHEMA, STRICT_JSON)
     parsed = F.coalesce(
         json_object(body).isNotNull()
         & fields["number"].isNotNull()
