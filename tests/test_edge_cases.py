@@ -357,3 +357,15 @@ def test_create_table_if_absent_creates_typed_empty_table(spark):
     rp.insert_if_absent(spark, table, _driver(spark, [("k", "x")]))
     again = catalog.create_table_if_absent(spark, table, rep.DRIVER_SCHEMA, f"{run}/{schema}.db")
     assert [(r.driver_id, r.name) for r in again.collect()] == [("k", "x")]
+
+
+def test_bodies_must_be_strict_json(spark):
+    rows = [
+        # made up for the test: lenient-JSON bodies that strict parsers reject
+        (1, MIDNIGHT, 200, '{"bitcoin":{"usd":NaN},"ethereum":{"usd":1}}', None),
+        (2, MIDNIGHT, 200, "{'bitcoin':{'usd':1},'ethereum':{'usd':2}}", None),
+        (3, MIDNIGHT, 200, "{'number':1,'people':[{'craft':'X','name':'A'}]}", None),
+    ]
+    payloads = spark.createDataFrame(rows, PAYLOADS)
+    assert {r.payload_id: r.reason for r in pp.extract_prices(payloads).collect()} == {1: "not_json", 2: "not_json", 3: "not_json"}
+    assert not ro.parse_roster(payloads).where("payload_id = 3").first().parsed
