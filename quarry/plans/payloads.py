@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
+from quarry.functions.payloads import STRICT_JSON
 from quarry.operators import price_payloads as pp
 from quarry.operators import roster as ro
 from quarry.session import new_run_folder
@@ -277,12 +278,13 @@ def read_landed_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Landed JSON-lines payload records below ``folder``, typed by the declared schema.
 
     The schema is declared, never inferred, so no pass over the data is needed to plan the
-    scan and a changed record cannot change column types. ``FAILFAST`` turns a record that
-    is not valid JSON into a job failure instead of a row of NULLs.
+    scan and a changed record cannot change column types. ``FAILFAST`` with strict parsing
+    turns a record that is not valid JSON into a job failure instead of a row of NULLs.
     """
     return (
         spark.read.schema(PAYLOAD_SCHEMA)
         .option("mode", "FAILFAST")
+        .options(**STRICT_JSON)
         .option("recursiveFileLookup", "true")
         .json(folder)
     )

@@ -369,3 +369,21 @@ def test_bodies_must_be_strict_json(spark):
     payloads = spark.createDataFrame(rows, PAYLOADS)
     assert {r.payload_id: r.reason for r in pp.extract_prices(payloads).collect()} == {1: "not_json", 2: "not_json", 3: "not_json"}
     assert not ro.parse_roster(payloads).where("payload_id = 3").first().parsed
+
+
+def test_landed_json_lines_fail_on_invalid_records(spark):
+    import os
+
+    from quarry.plans import payloads as pl
+
+    folder = new_run_folder(spark, "edge_landed")
+    os.makedirs(f"{folder}/a/b")
+    with open(f"{folder}/a/b/part.json", "w") as f:
+        f.write('{"payload_id": 1, "fetched_at": "2025-01-01T00:00:00.000001Z", "status": 200, "body": "{\\"x\\":1}"}\n')
+    got = pl.read_landed_payloads(spark, folder).first()
+    assert (got.payload_id, got.body, got.error) == (1, '{"x":1}', None)
+    with open(f"{folder}/a/bad.json", "w") as f:
+        # made up for the test: a truncated record
+        f.write('{"payload_id": 2, "fetched_at": \n')
+    with pytest.raises(Exception):
+        pl.read_landed_payloads(spark, folder).collect()
