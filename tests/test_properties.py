@@ -116,3 +116,26 @@ def test_copy_accounts_for_every_source_row(spark, target_rows, batch_rows):
     assert len(quarantined) == counts.null_key_rows + counts.duplicate_rows
     chosen = {(r.driver_id, r.name) for r in rep.first_row_per_key(batch).collect()}
     assert chosen == set(_first_per_key(batch_rows, set()).items())
+
+
+def test_results_do_not_depend_on_partitioning(spark, odd_dir):
+    from quarry.operators import market as mk
+    from quarry.operators import price_payloads as pp
+    from quarry.sources.tables import read_table
+
+    def t(name, shuffle):
+        df = read_table(spark, odd_dir, name)
+        return df.repartition(7) if shuffle else df
+
+    def runs(shuffle):
+        return [
+            ops.summarize(ops.joined_totals(t("users", shuffle), t("payments", shuffle))),
+            mk.market_trends(mk.aggregate_market_metrics(mk.clean_market_data(t("prices", shuffle), t("volumes", shuffle)))),
+            rep.first_row_per_key(t("drivers_source", shuffle)),
+            rep.key_quarantine(t("drivers_source", shuffle)),
+            pp.extract_prices(t("price_payloads", shuffle)),
+            mk.late_tick_arrivals(t("prices", shuffle), rows_per_block=50),
+        ]
+
+    for a, b in zip(runs(False), runs(True)):
+        assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
