@@ -430,3 +430,14 @@ def city_name_variants(users: DataFrame) -> DataFrame:
         keyed.join(spellings.where(F.col("spellings") > 1), "city_key")
         .select("city_key", "city", "users", "spellings")
     )
+
+
+def normalised_city_summary(totals: DataFrame) -> DataFrame:
+    """The published summary with city and country compared by :func:`city_key`.
+
+    Spellings that differ only by case, surrounding spaces or common accents fall into one
+    row; the rest of the definition (counts, exact means, merge of equal city and country
+    keys) is that of :func:`summarize`.
+    """
+    keyed = totals.withColumn("city", city_key(F.col("city"))).withColumn("country", city_key(F.col("country")))
+    return summarize(keyed)

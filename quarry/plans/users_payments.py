@@ -486,3 +486,15 @@ FROM t JOIN k USING (city_key)
 def city_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """City spellings that collapse to the same key."""
     return ops.city_name_variants(_users(spark, tables_dir))
+
+
+_KEY = "translate(lower(trim({x})), '" + ops.ACCENTED + "', '" + ops.UNACCENTED + "')"
+_KEYED = f"""
+(SELECT cpf, {_KEY.format(x="city")} AS city, {_KEY.format(x="country")} AS country FROM users)
+"""
+NORMALISED_CITY_SUMMARY_SQL = USERS_PAYMENTS_SUMMARY_SQL.replace("FROM users u JOIN", f"FROM {_KEYED} u JOIN")
+
+
+def normalised_city_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The users-payments summary keyed by normalised city and country texts."""
+    return ops.normalised_city_summary(_totals(spark, tables_dir))

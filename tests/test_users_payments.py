@@ -22,6 +22,7 @@ CASES = [
     (up.status_variant_counts, up.STATUS_VARIANT_COUNTS_SQL),
     (up.formatted_cpf_payments, up.FORMATTED_CPF_PAYMENTS_SQL),
     (up.city_name_variants, up.CITY_NAME_VARIANTS_SQL),
+    (up.normalised_city_summary, up.NORMALISED_CITY_SUMMARY_SQL),
 ]
 
 
