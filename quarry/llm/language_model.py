@@ -27,7 +27,9 @@ from quarry.session import new_run_folder
 
 END = b" "
 STATE, CLASSES, WORDS, ENDINGS = 24, 32, 32, 64
-WINDOW, STEP_TOKENS = 24, 4096
+WINDOW = 24
+# Documents that a task holds at a time, to read those of like length side by side.
+POOL = 4096
 # A word that makes up this share of the training tokens or more is known to every task; there are
 # at most as many such words as the share's inverse. The counts of all others are joined.
 SHARE = 1 / 200_000
@@ -228,23 +230,40 @@ def _windows(documents: list[tuple[np.ndarray, np.ndarray]], size: int = WINDOW)
         yield np.concatenate([order[: len(a)] for a in at]), [symbols[a] for a in at], group[flat], inner[flat]
 
 
-def _train_on(model: GatedModel, documents: list, moments: list, rate: float) -> None:
-    """Go through the documents once, with Adam; a step takes the gradients of some thousand words."""
-    grads, tokens, state = [np.zeros_like(w) for w in model.weights], 0, np.zeros((len(documents), STATE), np.float32)
-    for _, symbols, group, inner in _windows(documents):
-        before, state, steps = model.window(state, symbols)
-        _, back = model.log_probabilities(before, group, inner, grads)
-        model.backward(steps, back, symbols, grads)
-        tokens += len(group)
-        if tokens >= STEP_TOKENS:
-            moments[0] += 1
-            for w, g, m, v in zip(model.weights, grads, *moments[1:]):
-                g /= tokens
-                m += 0.1 * (g - m)
-                v += 0.01 * (g * g - v)
-                w -= rate * (m / (1 - 0.9 ** moments[0])) / (np.sqrt(v / (1 - 0.99 ** moments[0])) + 1e-6)
-                g[:] = 0
-            tokens = 0
+class Trainer:
+    """Adam for one copy of a model; a step takes the gradients of ``least`` words or more."""
+
+    def __init__(self, model: GatedModel, rate: float, least: int):
+        self.model, self.rate, self.least, self.steps, self.tokens = model, rate, least, 0, 0
+        self.grads, self.means, self.squares = ([np.zeros_like(w) for w in model.weights] for _ in range(3))
+
+    def read(self, documents: list) -> None:
+        """Go through some documents side by side, window by window."""
+        state = np.zeros((len(documents), STATE), np.float32)
+        for _, symbols, group, inner in _windows(documents):
+            before, state, steps = self.model.window(state, symbols)
+            _, back = self.model.log_probabilities(before, group, inner, self.grads)
+            self.model.backward(steps, back, symbols, self.grads)
+            self.tokens += len(group)
+            if self.tokens >= self.least:
+                self.step()
+
+    def step(self) -> None:
+        self.steps += 1
+        for w, g, m, v in zip(self.model.weights, self.grads, self.means, self.squares):
+            g /= max(self.tokens, 1)
+            m += 0.1 * (g - m)
+            v += 0.01 * (g * g - v)
+            w -= self.rate * (m / (1 - 0.9**self.steps)) / (np.sqrt(v / (1 - 0.99**self.steps)) + 1e-6)
+            g[:] = 0
+        self.tokens = 0
+
+
+def _by_length(documents: list, size: int) -> Iterator[list]:
+    """Groups of documents of like length, in a mixed but fixed order."""
+    documents = sorted(documents, key=lambda d: len(d[0]))
+    for i in np.random.default_rng(len(documents)).permutation(range(0, len(documents), size)).tolist():
+        yield documents[i : i + size]
 
 
 def train(docs: DataFrame, lexicon: Lexicon, rate: float = 0.01, side_by_side: int = 256) -> GatedModel:
@@ -266,16 +285,17 @@ def train(docs: DataFrame, lexicon: Lexicon, rate: float = 0.01, side_by_side: i
 
         def trained(batches: Iterator[pa.RecordBatch], started=started) -> Iterator[pa.RecordBatch]:
             own = GatedModel([w.copy() for w in started])
-            moments, tokens, held = [0, [np.zeros_like(w) for w in started], [np.zeros_like(w) for w in started]], 0, []
+            trainer, tokens, held = Trainer(own, rate, side_by_side * WINDOW // 2), 0, []
             for batch in batches:
                 for text in batch.column("text"):
-                    held.append(lexicon.look_up(words_of(text.as_py()))[1:])
+                    held.append([x.astype(np.int16) for x in lexicon.look_up(words_of(text.as_py()))[1:]])
                     tokens += len(held[-1][0])
-                    if len(held) == side_by_side:
-                        _train_on(own, held, moments, rate)
+                    if len(held) == POOL:
+                        for group in _by_length(held, side_by_side):
+                            trainer.read(group)
                         held = []
-            if held:
-                _train_on(own, held, moments, rate)
+            for group in _by_length(held, side_by_side):
+                trainer.read(group)
             if tokens:
                 yield flat(own.weights, tokens)
 
@@ -307,10 +327,10 @@ def score_documents(model: GatedModel, documents: list) -> np.ndarray:
     return scores
 
 
-def language_scores(docs: DataFrame, training: DataFrame, side_by_side: int = 1024) -> DataFrame:
+def language_scores(docs: DataFrame, training: DataFrame, side_by_side: int = 256) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` for every
     row of ``docs``: log10 probabilities of the whole text by smoothed word frequencies and by a
-    model trained on ``training``.
+    model trained on ``training``, ``side_by_side`` documents at a time.
 
     Words are what white space separates, A-Z in lower case; each text ends with an end token. A null
     text is an empty one, which is its end token alone. Repeated rows and rows without an id get
@@ -321,7 +341,7 @@ def language_scores(docs: DataFrame, training: DataFrame, side_by_side: int = 10
     count_words(learnt).write.parquet(folder)
     counts = spark.read.parquet(folder)
     lexicon = Lexicon.build(counts)
-    model = train(learnt, lexicon)
+    model = train(learnt, lexicon, side_by_side=side_by_side)
     total = math.log10(lexicon.tokens + 0.1 * (lexicon.types + 1))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -331,19 +351,17 @@ def language_scores(docs: DataFrame, training: DataFrame, side_by_side: int = 10
         held: list[tuple] = []
 
         def rows() -> pa.RecordBatch:
-            logs = score_documents(model, [h[1:3] for h in held]) / math.log(10)
+            logs = score_documents(model, [h[-1] for h in held]) / math.log(10)
             keys, ids, owners, times, norms, known, base, score = ([] for _ in range(8))
-            for (doc_id, group, _, at, words, owner), log in zip(held, logs.tolist()):
-                here = at[at >= 0]
-                rare = Counter(words[i] for i in np.flatnonzero(at < 0).tolist())
+            for (doc_id, owner, here, rare, by_counts, by_share, _), log in zip(held, logs.tolist()):
                 keys += [b" %d" % owner, *rare]
                 ids += [doc_id] * (1 + len(rare))
                 owners += [owner] * (1 + len(rare))
-                times += [len(here), *rare.values()]
+                times += [here, *rare.values()]
                 norms += [0.0, *(lexicon.norms[ending(w)] for w in rare)]
                 known += [True] + [False] * len(rare)
-                base += [float(lexicon.base[here].sum())] + [0.0] * len(rare)
-                score += [log + float(lexicon.fixed[here].sum())] + [0.0] * len(rare)
+                base += [by_counts] + [0.0] * len(rare)
+                score += [log + by_share] + [0.0] * len(rare)
             kinds = (pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.bool_(), pa.float64(), pa.float64())
             names = ["word", "doc_id", "owner", "times", "norm", "own", "base", "score"]
             return pa.record_batch([pa.array(c, k) for c, k in zip((keys, ids, owners, times, norms, known, base, score), kinds)], names=names)
@@ -352,9 +370,11 @@ def language_scores(docs: DataFrame, training: DataFrame, side_by_side: int = 10
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 words = words_of(text.as_py())
                 at, group, inner = lexicon.look_up(words)
-                held.append((doc_id, group, inner, at, words, row))
+                here, rare = at[at >= 0], Counter(words[i] for i in np.flatnonzero(at < 0).tolist())
+                sums = float(lexicon.base[here].sum()), float(lexicon.fixed[here].sum())
+                held.append((doc_id, row, len(here), rare, *sums, (group.astype(np.int16), inner.astype(np.int16))))
                 row += 1
-                if len(held) == side_by_side:
+                if len(held) == POOL:
                     yield rows()
                     held.clear()
         if held:

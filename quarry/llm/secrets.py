@@ -46,15 +46,20 @@ class RandomStringModel:
 
 def train(samples: DataFrame, margin: float = 10.0) -> RandomStringModel:
     """A model from samples with ``value`` and ``secret`` (boolean). Counts cover every sample and
-    come back as one row for each pair of characters and label. Unseen pairs count one half, so
-    without samples nothing is random. Samples with a null are left out."""
+    come back as one row for each pair of characters and label. After a character seen
+    rarely, the next one is as likely as anywhere. Without samples nothing is random. Samples with a null are left out."""
     chars = F.split("value", "")
     pairs = samples.where("secret IS NOT NULL").select("secret", F.explode(F.zip_with(chars, F.slice(chars, 2, F.length("value")), lambda a, b: F.concat(a, b))).alias("pair"))
     counts = {(r.secret, r.pair): r.n for r in pairs.where(F.col("pair").rlike(r"^[A-Za-z0-9+/_=-]{2}$")).groupBy("secret", "pair").agg(F.count("*").alias("n")).collect()}
-    ratios = []
-    for a in ALPHABET:
-        totals = {s: sum(counts.get((s, a + b), 0) + 0.5 for b in ALPHABET) for s in (True, False)}
-        ratios += [math.log((counts.get((True, a + b), 0) + 0.5) / totals[True]) - math.log((counts.get((False, a + b), 0) + 0.5) / totals[False]) for b in ALPHABET]
+    logs = {}
+    for secret in (True, False):
+        after = {b: sum(counts.get((secret, a + b), 0) for a in ALPHABET) + 0.5 for b in ALPHABET}
+        total = sum(after.values())
+        for a in ALPHABET:
+            seen = sum(counts.get((secret, a + b), 0) for b in ALPHABET)
+            for b in ALPHABET:
+                logs[secret, a, b] = math.log((counts.get((secret, a + b), 0) + 5 * after[b] / total) / (seen + 5))
+    ratios = [logs[True, a, b] - logs[False, a, b] for a in ALPHABET for b in ALPHABET]
     return RandomStringModel(tuple(ratios), margin)
 
 
@@ -66,18 +71,19 @@ def samples(docs: DataFrame) -> DataFrame:
     return texts(docs).select(F.explode(F.concat(*found, ordinary)).alias("s")).select("s.*")
 
 
-def _matches(text: str, kind: str, model: RandomStringModel) -> dict[str, Column]:
-    """Columns for one kind: the texts around its matches, the matches, and which of them count."""
+def _with_matches(rows: DataFrame, text: str, kind: str, model: RandomStringModel) -> DataFrame:
+    """``rows`` with the matches of one kind (``found``), the texts ``around`` them, and which of them
+    count (``counts``). A text without a match is searched once and has nulls for the last two."""
     _, pattern, group, least = next((f for f in FORMS if f[0] == kind), (kind, TOKEN, 0, 0))
 
     def judge(value: Column) -> Column:
         return F.length(value) >= least if least else model.is_random(value)
 
-    return {
-        "around": F.split(text, pattern, -1),
-        "found": F.regexp_extract_all(text, F.lit(pattern), 0),
-        "counts": F.transform(F.regexp_extract_all(text, F.lit(pattern), group), judge),
-    }
+    values = F.regexp_extract_all(text, F.lit(pattern), group) if group else F.col("found")
+    some = F.size("found") > 0
+    return rows.withColumn("found", F.regexp_extract_all(text, F.lit(pattern), 0)).withColumns(
+        {"around": F.when(some, F.split(text, pattern, -1)), "counts": F.when(some, F.transform(values, judge))}
+    )
 
 
 def find_secrets(docs: DataFrame, model: RandomStringModel) -> DataFrame:
@@ -90,7 +96,7 @@ def find_secrets(docs: DataFrame, model: RandomStringModel) -> DataFrame:
     """
     rows = texts(docs).withColumn("spans", F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>"))
     for rank, kind in enumerate(KINDS):
-        rows = rows.withColumns(_matches("text", kind, model))
+        rows = _with_matches(rows, "text", kind, model)
         start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("list"))
         lengths = F.zip_with("around", "found", lambda a, f: F.struct(F.length(a).alias("a"), F.coalesce(F.length(f), F.lit(0)).alias("f")))
         placed = F.aggregate(
@@ -123,5 +129,5 @@ def mask_secrets(docs: DataFrame, model: RandomStringModel, text: str = "text")
             F.zip_with("found", "counts", lambda f, c: F.when(c, F.lit(MASK)).otherwise(f)),
             lambda a, f: F.concat(a, F.coalesce(f, F.lit(""))),
         )
-        rows = rows.withColumns(_matches("masked", kind, model)).withColumn("masked", F.when(F.exists("counts", lambda c: c), F.concat_ws("", pieces)).otherwise(F.col("masked")))
+        rows = _with_matches(rows, "masked", kind, model).withColumn("masked", F.when(F.exists("counts", lambda c: c), F.concat_ws("", pieces)).otherwise(F.col("masked")))
     return rows.select(*[F.col("masked").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns])

@@ -75,7 +75,7 @@ class KeyIndex:
             return np.full(len(keys), -1)
         slots = self._slots(keys)
         same = (slots >= 0) & (self.checks[slots] == _mix(keys, -1) >> np.uint64(32))
-        return np.where(same, self.positions[slots], -1)
+        return np.where(same, self.positions[slots].astype(np.int64), -1)
 
     def dump(self) -> bytes:
         sizes = [len(x) for x in self.levels]
