@@ -38,14 +38,19 @@ def greeting_message(name: Column, craft: Column, greeting: Column) -> Column:
 def plain_double_text(x: Column) -> Column:
     """A double as its shortest decimal text without exponent; whole numbers end in ``.0``.
 
-    Spark prints doubles like Java (``1.0E7``); those texts are rewritten through an exact
-    DECIMAL of the same digits, with trailing zeros dropped.
+    Spark prints very large and very small doubles with an exponent (``1.0E7``); there the decimal
+    point moves within the same digits.
     """
     text = x.cast("string")
-    plain = F.regexp_replace(
-        F.regexp_replace(text.cast("decimal(38,18)").cast("string"), "0+$", ""), "\\.$", ".0"
+    form = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
+    sign, first, after, power = (F.regexp_extract(text, form, i) for i in range(1, 5))
+    fraction = F.when(after == "0", "").otherwise(after)
+    digits, shift = F.concat(first, fraction), power.try_cast("int")
+    large = F.when(F.length(fraction) <= shift, F.concat(F.rpad(digits, shift + 1, F.lit("0")), F.lit(".0"))).otherwise(
+        F.concat(F.left(digits, shift + 1), F.lit("."), F.substring(digits, shift + 2, F.length(digits)))
     )
-    return F.when(text.contains("E"), plain).otherwise(text)
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -shift - 1), digits)
+    return F.when(shift.isNull(), text).otherwise(F.concat(sign, F.when(shift < 0, small).otherwise(large)))
 
 
 def prices_json(prices: Column, keys=("BTC", "ETH")) -> Column:

@@ -1,10 +1,8 @@
 """Column expressions that read JSON response bodies.
 
-JSON is parsed on the JVM with ``from_json``. Spark's parser does not fail loudly: broken
-text gives NULL, a struct schema keeps the fields it could read and sets the rest to NULL,
-and a missing map key reads as NULL just like an explicit JSON null. The checks below
-therefore test the shape explicitly: the body must be an object (it parses as a map), a
-member must be an object, and a price must be present and be a number or null.
+Spark's JSON parsers stop at the end of the first value and ignore what follows it. So a body is
+parsed inside an array whose next element is the body's own hash: that element only reads back
+if the body is one complete JSON value. A body in which an object repeats a key is not valid.
 """
 
 from __future__ import annotations
@@ -12,35 +10,30 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-OBJECT_AS_TEXT = "MAP<STRING,STRING>"
 # Parse strict JSON only: no single-quoted strings and no NaN or Infinity number tokens.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 ROSTER_SCHEMA = "number INT, people ARRAY<STRUCT<craft: STRING, name: STRING>>"
 PERSON_TYPE = "ARRAY<STRUCT<craft: STRING, name: STRING>>"
 
 
-def json_object(text: Column) -> Column:
-    """The members of a JSON object as raw JSON text per key; NULL unless ``text`` is an object."""
-    return F.from_json(text, OBJECT_AS_TEXT, STRICT_JSON)
+def complete_json(text: Column) -> Column:
+    """``text`` as a VARIANT; NULL unless it is one complete JSON value and nothing else."""
+    mark = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(pair, "$[1]", "bigint") == mark, F.try_variant_get(pair, "$[0]", "variant"))
 
 
-def member_number(obj_text: Column, member: str) -> tuple[Column, Column]:
-    """``(ok, value)`` for a numeric member of the object in ``obj_text``.
-
-    ``ok`` is true when ``obj_text`` is a JSON object that has ``member`` and its value is a
-    number or JSON null; ``value`` is that number as DOUBLE (NULL for JSON null).
-    """
-    members = json_object(obj_text)
-    value = F.from_json(obj_text, f"`{member}` DOUBLE", STRICT_JSON)[member]
-    present = members.isNotNull() & F.map_contains_key(members, F.lit(member))
-    raw = members[member]
-    ok = present & (raw.isNull() | value.isNotNull())
-    return F.coalesce(ok, F.lit(False)), F.when(ok, value)
+def is_object(value: Column) -> Column:
+    """Whether a VARIANT is a JSON object; false for NULL."""
+    return F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
 
 
-def coin_price(body_members: Column, coin: str, currency: str) -> tuple[Column, Column]:
-    """``(ok, price)`` for ``body[coin][currency]`` given the body's members as text."""
-    return member_number(body_members[coin], currency)
+def member_number(value: Column, path: str) -> tuple[Column, Column]:
+    """``(ok, number)`` for the member of a VARIANT at ``path``: ``ok`` if it is there and is a
+    number or JSON null, ``number`` as DOUBLE (NULL for JSON null)."""
+    kind = F.schema_of_variant(F.try_variant_get(value, path, "variant"))
+    ok = F.coalesce(kind.rlike("^(VOID|BIGINT|DOUBLE|FLOAT|DECIMAL.*)$"), F.lit(False))
+    return ok, F.when(ok, F.try_variant_get(value, path, "double"))
 
 
 def parse_roster_body(body: Column) -> tuple[Column, Column, Column]:
@@ -53,7 +46,7 @@ def parse_roster_body(body: Column) -> tuple[Column, Column, Column]:
     """
     fields = F.from_json(body, ROSTER_SCHEMA, STRICT_JSON)
     parsed = F.coalesce(
-        json_object(body).isNotNull()
+        is_object(complete_json(body))
         & fields["number"].isNotNull()
         & fields["people"].isNotNull()
         & F.forall(fields["people"], lambda p: p.isNotNull()),

@@ -152,16 +152,14 @@ def hour_of(ts: Column) -> Column:
 def hourly_vwap(clean: DataFrame) -> DataFrame:
     """Volume-weighted average price per symbol and hour over ticks with volume above 0.
 
-    ``price x volume`` is summed as DECIMAL(38,10) (price below 1e10, volume below 1e17; a
-    larger value fails the job rather than losing digits), so the result does not depend on
-    how the ticks are partitioned.
+    The sums are doubles: they hold any price, and their last digits may differ with the order
+    of the additions.
     """
     return (
         clean.where(F.col("volume") > 0)
         .groupBy("symbol", hour_of(F.col("ts")).alias("hour"))
         .agg(
-            (F.sum(F.col("price").cast("decimal(20,10)") * F.col("volume").cast("decimal(17,0)")).cast("double")
-             / F.sum("volume")).alias("vwap"),
+            (F.sum(F.col("price") * F.col("volume")) / F.sum("volume")).alias("vwap"),
             F.sum("volume").alias("volume"),
             F.count(F.lit(1)).alias("n_ticks"),
         )
@@ -213,9 +211,7 @@ def late_tick_arrivals(
 def daily_return_correlation(trends: DataFrame, symbols=TRACKED_SYMBOLS) -> DataFrame:
     """Pearson correlation of daily returns for every pair of listed symbols.
 
-    The returns hold one row per symbol and day, so the self-join on day is small. The sums
-    are exact (returns as DECIMAL(18,12)), so the result does not depend on partitioning;
-    Pearson's formula is then applied in double precision. Pairs without common days still
+    The returns hold one row per symbol and day, so the self-join on day is small. Pairs without common days still
     appear, with ``n_days`` 0 and a NULL correlation; zero variance on either side also
     gives NULL.
     """
@@ -227,26 +223,17 @@ def daily_return_correlation(trends: DataFrame, symbols=TRACKED_SYMBOLS) -> Data
     r = trends.where(F.col("daily_return").isNotNull()).select("symbol", "day", "daily_return")
     a, b = r.alias("a"), r.alias("b")
     both = a.join(b, (F.col("a.day") == F.col("b.day")) & (F.col("a.symbol") < F.col("b.symbol")))
-    x = F.col("a.daily_return").cast("decimal(18,12)")
-    y = F.col("b.daily_return").cast("decimal(18,12)")
     stats = both.groupBy(F.col("a.symbol").alias("symbol_a"), F.col("b.symbol").alias("symbol_b")).agg(
         F.count(F.lit(1)).alias("n_days"),
-        F.sum(x).cast("double").alias("sx"),
-        F.sum(y).cast("double").alias("sy"),
-        F.sum(x * x).cast("double").alias("sxx"),
-        F.sum(y * y).cast("double").alias("syy"),
-        F.sum(x * y).cast("double").alias("sxy"),
+        F.corr("a.daily_return", "b.daily_return").alias("r"),
         (F.min("a.daily_return") < F.max("a.daily_return")).alias("va"),
         (F.min("b.daily_return") < F.max("b.daily_return")).alias("vb"),
     )
-    n = F.col("n_days")
-    num = n * F.col("sxy") - F.col("sx") * F.col("sy")
-    den = F.sqrt((n * F.col("sxx") - F.col("sx") * F.col("sx")) * (n * F.col("syy") - F.col("sy") * F.col("sy")))
     return pairs.join(stats, ["symbol_a", "symbol_b"], "left").select(
         "symbol_a",
         "symbol_b",
         F.coalesce("n_days", F.lit(0)).cast("long").alias("n_days"),
-        F.when((n >= 2) & F.col("va") & F.col("vb") & (den > 0), num / den).alias("correlation"),
+        F.when(F.col("va") & F.col("vb"), F.col("r")).alias("correlation"),
     )
 
 

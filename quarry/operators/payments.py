@@ -16,7 +16,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.money import amount_or_null, exact_sum, mean_of, present_count
+from quarry.functions.money import amount_or_null, exact_sum, is_present, mean_of, present_count, rest_or_null, total_amount, total_of
 
 USER_COLUMNS = ["cpf", "city", "country", "first_name", "last_name", "date_birth"]
 PAYMENT_COLUMNS = ["cpf", "order_id", "amount", "status"]
@@ -59,6 +59,7 @@ def payer_totals(payments: DataFrame) -> DataFrame:
         .agg(
             F.count("order_id").alias("order_rows"),
             exact_sum(F.col("amount")).alias("amount_total"),
+            F.sum(rest_or_null(F.col("amount"))).alias("amount_rest"),
             present_count(F.col("amount")).alias("amount_rows"),
         )
     )
@@ -84,7 +85,8 @@ def totals_of_joined_rows(joined: DataFrame) -> DataFrame:
         "country",
         F.col("order_id").isNotNull().cast("long").alias("order_rows"),
         amount_or_null(F.col("amount")).alias("amount_total"),
-        amount_or_null(F.col("amount")).isNotNull().cast("long").alias("amount_rows"),
+        rest_or_null(F.col("amount")).alias("amount_rest"),
+        is_present(F.col("amount")).cast("long").alias("amount_rows"),
     )
 
 
@@ -102,7 +104,7 @@ def avg_amount_per_country(totals: DataFrame) -> DataFrame:
     return (
         totals.where(F.col("country").isNotNull())
         .groupBy("country")
-        .agg(mean_of(F.sum("amount_total"), F.sum("amount_rows")).alias("avg_order_amount"))
+        .agg(mean_of(total_of(F.sum("amount_total"), F.sum("amount_rest")), F.sum("amount_rows")).alias("avg_order_amount"))
     )
 
 
@@ -135,7 +137,7 @@ def summarize(totals: DataFrame) -> DataFrame:
     both = totals.groupingSets([["city"], ["country"]], "city", "country").agg(
         F.grouping_id().alias("gid"),
         F.sum("order_rows").cast("long").alias("total_orders"),
-        mean_of(F.sum("amount_total"), F.sum("amount_rows")).alias("avg_order_amount"),
+        mean_of(total_of(F.sum("amount_total"), F.sum("amount_rest")), F.sum("amount_rows")).alias("avg_order_amount"),
     )
     city_row = (gid == 1) & F.col("city").isNotNull()
     country_row = (gid == 2) & F.col("country").isNotNull()
@@ -172,7 +174,7 @@ def city_measures(totals: DataFrame) -> DataFrame:
         .groupBy("city")
         .agg(
             F.sum("order_rows").cast("long").alias("total_orders"),
-            mean_of(F.sum("amount_total"), F.sum("amount_rows")).alias("avg_order_amount"),
+            mean_of(total_of(F.sum("amount_total"), F.sum("amount_rest")), F.sum("amount_rows")).alias("avg_order_amount"),
         )
     )
 
@@ -203,7 +205,11 @@ def payment_status_by_country(users: DataFrame, payments: DataFrame) -> DataFram
     per_payer_status = (
         payments.where(F.col("cpf").isNotNull())
         .groupBy("cpf", "status")
-        .agg(F.count(F.lit(1)).alias("rows"), exact_sum(F.col("amount")).alias("total"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            exact_sum(F.col("amount")).alias("total"),
+            F.sum(rest_or_null(F.col("amount"))).alias("rest"),
+        )
     )
     return (
         users.where(F.col("cpf").isNotNull() & F.col("country").isNotNull())
@@ -212,7 +218,7 @@ def payment_status_by_country(users: DataFrame, payments: DataFrame) -> DataFram
         .groupBy("country", "status")
         .agg(
             F.sum("rows").cast("long").alias("payments"),
-            F.sum("total").cast("double").alias("total_amount"),
+            total_of(F.sum("total"), F.sum("rest")).alias("total_amount"),
         )
     )
 
@@ -255,7 +261,7 @@ def payer_amounts(payments: DataFrame) -> DataFrame:
         payments.where(F.col("cpf").isNotNull())
         .groupBy("cpf")
         .agg(
-            exact_sum(F.col("amount")).cast("double").alias("total_amount"),
+            total_amount(F.col("amount")).alias("total_amount"),
             F.count(F.lit(1)).alias("payments"),
         )
     )
@@ -367,7 +373,7 @@ def split_order_payments(payments: DataFrame) -> DataFrame:
             F.sum("copies").cast("long").alias("rows"),
             F.count(F.lit(1)).alias("distinct_rows"),
             F.countDistinct("cpf").alias("payers"),
-            exact_sum(F.col("amount")).cast("double").alias("total_amount"),
+            total_amount(F.col("amount")).alias("total_amount"),
         )
         .where(F.col("rows") >= 2)
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.formatting import iso_timestamp, prices_json, utc_day
 from quarry.functions.money import exact_mean
-from quarry.functions.payloads import coin_price, json_object
+from quarry.functions.payloads import complete_json, is_object, member_number
 
 # Coin names in the response, the ticker symbols they publish under, and the currency read.
 COIN_SYMBOLS = [("bitcoin", "BTC"), ("ethereum", "ETH")]
@@ -28,18 +28,18 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
 def extract_prices(payloads: DataFrame) -> DataFrame:
     """Per distinct payload: ``valid``, ``btc_usd``, ``eth_usd`` and the invalid ``reason``.
 
-    Also keeps ``fetched_at`` and ``status`` for the reports built on top.
+    Also keeps ``fetched_at`` and ``status`` for the reports built on top. Bodies are parsed
+    where they are read, so only the few columns of the result are shuffled to drop copies.
     """
-    rows = distinct_payloads(payloads)
-    members = json_object(F.col("body"))
-    (btc_ok, btc), (eth_ok, eth) = (coin_price(members, coin, CURRENCY) for coin, _ in COIN_SYMBOLS)
-    valid = members.isNotNull() & btc_ok & eth_ok
+    rows = payloads.withColumn("json", complete_json(F.col("body")))
+    (btc_ok, btc), (eth_ok, eth) = (member_number(F.col("json"), f"$.{coin}.{CURRENCY}") for coin, _ in COIN_SYMBOLS)
+    valid = btc_ok & eth_ok
     reason = (
         F.when(F.col("body").isNull(), F.lit("no_body"))
-        .when(members.isNull(), F.lit("not_json"))
+        .when(~is_object(F.col("json")), F.lit("not_json"))
         .when(~valid, F.lit("missing_key"))
     )
-    return rows.select(
+    extracted = rows.select(
         "payload_id",
         "fetched_at",
         "status",
@@ -48,6 +48,7 @@ def extract_prices(payloads: DataFrame) -> DataFrame:
         F.when(valid, eth).alias("eth_usd"),
         reason.alias("reason"),
     )
+    return distinct_payloads(extracted)
 
 
 def build_price_map(extracted: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def parse_roster(payloads: DataFrame) -> DataFrame:
     Keeps ``status`` and ``fetched_at`` for the steps that need them.
     """
     parsed, number, people = parse_roster_body(F.col("body"))
-    return payloads.dropDuplicates(["payload_id"]).select(
+    rows = payloads.select(
         "payload_id",
         "fetched_at",
         "status",
@@ -41,6 +41,7 @@ def parse_roster(payloads: DataFrame) -> DataFrame:
         number.alias("number"),
         people.alias("people"),
     )
+    return rows.dropDuplicates(["payload_id"])
 
 
 def _succeeded() -> Column:

@@ -78,7 +78,7 @@ FROM prices WHERE symbol IS NOT NULL GROUP BY symbol, ts HAVING count(DISTINCT s
 
 HOURLY_VWAP_SQL = f"""
 SELECT symbol, date_trunc('hour', ts) AS hour,
-       CAST(CAST(sum(CAST(CAST(price AS VARCHAR) AS DECIMAL(38,10)) * volume) AS VARCHAR) AS DOUBLE) / sum(volume) AS vwap,
+       sum(price * volume) / sum(volume) AS vwap,
        CAST(sum(volume) AS BIGINT) AS volume, CAST(count(*) AS BIGINT) AS n_ticks
 FROM ({CLEAN_MARKET_DATA_SQL}) WHERE volume > 0 GROUP BY symbol, date_trunc('hour', ts)
 """
@@ -92,23 +92,15 @@ SELECT seq, symbol, ts, CAST(date_diff('microsecond', ts, before) AS BIGINT) AS
 FROM l WHERE date_diff('microsecond', ts, before) > 3600000000
 """
 
-_DEC_RETURN = "CAST(CAST({x}.daily_return AS VARCHAR) AS DECIMAL(18,12))"
-_EXACT_SUM = "CAST(CAST(sum({e}) AS VARCHAR) AS DOUBLE)"
 DAILY_RETURN_CORRELATION_SQL = f"""
 WITH r AS (SELECT symbol, day, daily_return FROM ({MARKET_TRENDS_SQL}) WHERE daily_return IS NOT NULL),
 s AS (SELECT unnest({list(sorted(mk.TRACKED_SYMBOLS))}) AS symbol),
 pairs AS (SELECT a.symbol AS symbol_a, b.symbol AS symbol_b FROM s a JOIN s b ON a.symbol < b.symbol),
-st AS (SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS n,
-              {_EXACT_SUM.format(e=_DEC_RETURN.format(x="a"))} AS sx,
-              {_EXACT_SUM.format(e=_DEC_RETURN.format(x="b"))} AS sy,
-              {_EXACT_SUM.format(e=_DEC_RETURN.format(x="a") + " * " + _DEC_RETURN.format(x="a"))} AS sxx,
-              {_EXACT_SUM.format(e=_DEC_RETURN.format(x="b") + " * " + _DEC_RETURN.format(x="b"))} AS syy,
-              {_EXACT_SUM.format(e=_DEC_RETURN.format(x="a") + " * " + _DEC_RETURN.format(x="b"))} AS sxy,
-              min(a.daily_return) < max(a.daily_return) AS va, min(b.daily_return) < max(b.daily_return) AS vb
-       FROM r a JOIN r b ON a.day = b.day AND a.symbol < b.symbol GROUP BY 1, 2),
-c AS (SELECT *, n * sxy - sx * sy AS num, sqrt((n * sxx - sx * sx) * (n * syy - sy * sy)) AS den FROM st)
-SELECT p.symbol_a, p.symbol_b, CAST(coalesce(c.n, 0) AS BIGINT) AS n_days,
-       CASE WHEN c.n >= 2 AND c.va AND c.vb AND c.den > 0 THEN c.num / c.den END AS correlation
+c AS (SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS n,
+             CASE WHEN min(a.daily_return) < max(a.daily_return) AND min(b.daily_return) < max(b.daily_return)
+                  THEN corr(a.daily_return, b.daily_return) END AS correlation
+      FROM r a JOIN r b ON a.day = b.day AND a.symbol < b.symbol GROUP BY 1, 2)
+SELECT p.symbol_a, p.symbol_b, CAST(coalesce(c.n, 0) AS BIGINT) AS n_days, c.correlation
 FROM pairs p LEFT JOIN c USING (symbol_a, symbol_b)
 """
 

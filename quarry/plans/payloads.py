@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from quarry.functions.payloads import STRICT_JSON
+from quarry.functions.payloads import STRICT_JSON, complete_json, is_object
 from quarry.operators import price_payloads as pp
 from quarry.operators import roster as ro
 from quarry.session import new_run_folder
@@ -278,16 +278,13 @@ def read_landed_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Landed JSON-lines payload records below ``folder``, typed by the declared schema.
 
     The schema is declared, never inferred, so no pass over the data is needed to plan the
-    scan and a changed record cannot change column types. ``FAILFAST`` with strict parsing
-    turns a record that is not valid JSON into a job failure instead of a row of NULLs.
+    scan and a changed record cannot change column types. A line that is not one complete JSON
+    object fails the job instead of becoming a row of NULLs; blank lines are no records.
     """
-    return (
-        spark.read.schema(PAYLOAD_SCHEMA)
-        .option("mode", "FAILFAST")
-        .options(**STRICT_JSON)
-        .option("recursiveFileLookup", "true")
-        .json(folder)
-    )
+    lines = spark.read.option("recursiveFileLookup", "true").text(folder).where("trim(value) != ''")
+    wrong = F.raise_error(F.concat(F.lit("not a JSON object: "), F.left("value", F.lit(200)))).cast("boolean")
+    checked = lines.where(F.when(is_object(complete_json(F.col("value"))), F.lit(True)).otherwise(wrong))
+    return checked.select(F.from_json("value", PAYLOAD_SCHEMA, {"mode": "FAILFAST", **STRICT_JSON}).alias("r")).select("r.*")
 
 
 def parse_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
