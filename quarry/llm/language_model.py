@@ -30,6 +30,8 @@ STATE, CLASSES, WORDS, ENDINGS = 24, 32, 32, 64
 WINDOW = 24
 # Documents that a task holds at a time, to read those of like length side by side.
 POOL = 4096
+# Training reads a longer text in stretches of this many words, so that no text holds up the others.
+STRETCH = 480
 # A word that makes up this share of the training tokens or more is known to every task; there are
 # at most as many such words as the share's inverse. The counts of all others are joined.
 SHARE = 1 / 200_000
@@ -288,14 +290,15 @@ def train(docs: DataFrame, lexicon: Lexicon, rate: float = 0.01, side_by_side: i
             trainer, tokens, held = Trainer(own, rate, side_by_side * WINDOW // 2), 0, []
             for batch in batches:
                 for text in batch.column("text"):
-                    held.append([x.astype(np.int16) for x in lexicon.look_up(words_of(text.as_py()))[1:]])
-                    tokens += len(held[-1][0])
-                    if len(held) == POOL:
-                        for group in _by_length(held, side_by_side):
-                            trainer.read(group)
+                    group, inner = (x.astype(np.int16) for x in lexicon.look_up(words_of(text.as_py()))[1:])
+                    held += [(group[i : i + STRETCH], inner[i : i + STRETCH]) for i in range(0, len(group), STRETCH)]
+                    tokens += len(group)
+                    if len(held) >= POOL:
+                        for some in _by_length(held, side_by_side):
+                            trainer.read(some)
                         held = []
-            for group in _by_length(held, side_by_side):
-                trainer.read(group)
+            for some in _by_length(held, side_by_side):
+                trainer.read(some)
             if tokens:
                 yield flat(own.weights, tokens)
 
