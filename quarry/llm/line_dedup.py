@@ -92,7 +92,9 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
         rows = held if high is None else held.where(F.col("doc_id") <= high)
         rows = rows if low is None else rows.where(F.col("doc_id") > low)
         runs.add(rows.select("doc_id", *KEY).distinct())
-    repeated = runs.lines().where(F.col("holders") >= min_docs).select(*KEY, "keeper")
+    # Written first, so that the join is between two plain shuffles and a very common line is split.
+    runs.lines().where(F.col("holders") >= min_docs).select(*KEY, "keeper").write.parquet(f"{folder}/repeated")
+    repeated = spark.read.parquet(f"{folder}/repeated")
     drops = held.join(repeated, KEY).where("doc_id != keeper").select("doc_id", "at").distinct().groupBy("doc_id").agg(F.sort_array(F.collect_list("at")).alias("drops"))
     # The lines that stay are the stretches between those that go.
     stretches = F.zip_with(
