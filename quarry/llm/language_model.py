@@ -119,8 +119,11 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(1, keepdims=True))
-    return x / x.sum(1, keepdims=True)
+    """In place, for each row."""
+    x -= x.max(1, keepdims=True)
+    np.exp(x, out=x)
+    x /= x.sum(1, keepdims=True)
+    return x
 
 
 class GatedModel:
@@ -177,19 +180,24 @@ class GatedModel:
             grads[2] += states.T @ chances
             grads[3] += chances.sum(0)
             back = chances @ classes.T
+        # Rows by class: each class has a product of its own, all else happens at once.
         order = np.argsort(group, kind="stable")
-        edges = np.searchsorted(group[order], np.arange(CLASSES + 1))
-        for c in range(CLASSES):
-            own = order[edges[c] : edges[c + 1]]
-            if not len(own):
-                continue
-            chances = _softmax(states[own] @ words[c] + word_bias[c])
-            logs[own] += np.log(chances[np.arange(len(own)), inner[own]] + 1e-30)
-            if grads is not None:
-                chances[np.arange(len(own)), inner[own]] -= 1
-                grads[4][c] += states[own].T @ chances
-                grads[5][c] += chances.sum(0)
-                back[own] += chances @ words[c].T
+        edges = np.searchsorted(group[order], np.arange(CLASSES + 1)).tolist()
+        order = order[: edges[-1]]
+        own, number, rows, parts = states[order], inner[order], rows[: edges[-1]], list(zip(range(CLASSES), edges, edges[1:]))
+        within = word_bias[group[order]]
+        for c, a, b in parts:
+            within[a:b] += own[a:b] @ words[c]
+        chances = _softmax(within)
+        logs[order] += np.log(chances[rows, number] + 1e-30)
+        if grads is not None:
+            chances[rows, number] -= 1
+            more = np.empty_like(own)
+            for c, a, b in parts:
+                grads[4][c] += own[a:b].T @ chances[a:b]
+                grads[5][c] += chances[a:b].sum(0)
+                more[a:b] = chances[a:b] @ words[c].T
+            back[order] += more
         return logs, back
 
     def backward(self, steps: list, back: np.ndarray, symbols: list[np.ndarray], grads: list) -> None:
@@ -205,10 +213,10 @@ class GatedModel:
             to_update, to_reset = after * (new - own) * update * (1 - update), through * own * reset * (1 - reset)
             part = gated[edge - len(own) : edge]
             part[:, :STATE], part[:, STATE : 2 * STATE], part[:, 2 * STATE :] = to_update, to_reset, to_new
-            grads[1][:, : 2 * STATE] += own.T @ part[:, : 2 * STATE]
-            grads[1][:, 2 * STATE :] += (reset * own).T @ to_new
             later = after * (1 - update) + through * reset + part[:, : 2 * STATE] @ gates[:, : 2 * STATE].T + back[edge - len(own) : edge]
             edge -= len(own)
+        grads[1][:, : 2 * STATE] += np.concatenate([own for own, *_ in steps]).T @ gated[:, : 2 * STATE]
+        grads[1][:, 2 * STATE :] += np.concatenate([reset * own for own, _, reset, _ in steps]).T @ gated[:, 2 * STATE :]
         ids = np.concatenate(symbols)
         order = np.argsort(ids, kind="stable")
         firsts = np.flatnonzero(np.append(True, np.diff(ids[order]) != 0))
