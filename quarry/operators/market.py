@@ -471,3 +471,25 @@ def next_day_direction_model(bars: DataFrame, trends: DataFrame, train_share: fl
         (F.col("prediction") > 0.5).alias("predicted_up"),
         "split",
     )
+
+
+def trend_backtest(trends: DataFrame) -> DataFrame:
+    """What one unit of money becomes if a coin is held only after rising, calm days.
+
+    A day's position comes from the trend of the observed day before it, so no row depends on
+    later days. ``strategy_value`` and ``hold_value`` start at 1; ``peak_value`` is the highest
+    ``strategy_value`` so far. Runs over one row per symbol and day.
+    """
+    days = Window.partitionBy("symbol").orderBy("day")
+    so_far = days.rowsBetween(Window.unboundedPreceding, 0)
+    held = F.coalesce(F.lag("trend").over(days) == "up", F.lit(False))
+    moves = trends.select("symbol", "day", "close", held.alias("held"), F.lag("close").over(days).alias("before"))
+    growth = F.when(F.col("held"), F.col("close") / F.col("before")).otherwise(1.0)
+    valued = moves.select(
+        "symbol",
+        "day",
+        "held",
+        F.product(growth).over(so_far).alias("strategy_value"),
+        (F.col("close") / F.first("close").over(so_far)).alias("hold_value"),
+    )
+    return valued.withColumn("peak_value", F.max("strategy_value").over(so_far))

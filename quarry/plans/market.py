@@ -294,3 +294,17 @@ rec(symbol, day, ts, price, it, status) AS (
 )
 SELECT symbol, ts, price, CAST(it AS INTEGER) AS round FROM rec WHERE status = 'removed'
 """
+
+TREND_BACKTEST_SQL = f"""
+WITH t AS (SELECT symbol, day, close, lag(close) OVER w AS before, coalesce(lag(trend) OVER w = 'up', false) AS held
+           FROM ({MARKET_TRENDS_SQL}) WINDOW w AS (PARTITION BY symbol ORDER BY day)),
+v AS (SELECT symbol, day, held, product(CASE WHEN held THEN close / before ELSE 1.0 END) OVER w AS strategy_value,
+             close / first_value(close) OVER w AS hold_value
+      FROM t WINDOW w AS (PARTITION BY symbol ORDER BY day))
+SELECT *, max(strategy_value) OVER (PARTITION BY symbol ORDER BY day) AS peak_value FROM v
+"""
+
+
+def trend_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Value over time of holding each coin only after rising, calm days."""
+    return mk.trend_backtest(_trends(spark, tables_dir))

@@ -13,6 +13,7 @@ TABLES = [
     "roster_payloads",
     "prices",
     "volumes",
+    "dated_payments",
 ]
 
 

@@ -19,6 +19,7 @@ CASES = [
     (mp.missing_trading_days, mp.MISSING_TRADING_DAYS_SQL),
     (mp.tick_quality_report, mp.TICK_QUALITY_REPORT_SQL),
     (mp.price_source_divergence, mp.PRICE_SOURCE_DIVERGENCE_SQL),
+    (mp.trend_backtest, mp.TREND_BACKTEST_SQL),
     (mp.iterative_spike_filter, mp.ITERATIVE_SPIKE_FILTER_SQL),
 ]
 
