@@ -56,15 +56,13 @@ class Encoder:
         """The ids of ``text`` and the end id, as unsigned integers of ``kind``."""
         first, *rest = text.split(" ")
         known = self.words
+        new = set(rest).difference(known)
+        if new and not self._learn(list(new)):
+            return self._ids(text).tobytes() + self.end
         try:
             tail = b"".join(map(known.__getitem__, rest))
-        except KeyError:
-            tail = None
-            if self._learn([w for w in dict.fromkeys(rest) if w not in known]):
-                # Learning may have made room by forgetting words of this text.
-                tail = b"".join([known[w] if w in known else self._ids(" " + w).tobytes() for w in rest])
-        if tail is None:
-            return self._ids(text).tobytes() + self.end
+        except KeyError:  # learning made room by forgetting words of this text
+            tail = b"".join([known[w] if w in known else self._ids(" " + w).tobytes() for w in rest])
         return (self._ids(first).tobytes() if first else b"") + tail + self.end
 
 
