@@ -10,6 +10,8 @@ trends run over hold one row per symbol and day, small however many ticks there
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -371,7 +373,7 @@ def group_medians(ticks: DataFrame, keys: list[str], accuracy: int = 10_000) ->
     return exact.unionByName(fallback)
 
 
-def iterative_spike_filter(clean: DataFrame, tolerance: float = 0.2, max_rounds: int = 10_000) -> DataFrame:
+def iterative_spike_filter(clean: DataFrame, tolerance: float = 0.2) -> DataFrame:
     """Ticks removed by repeated median clipping per symbol and day, with the round.
 
     Each round computes the median ``m`` of the ticks a group still keeps and removes those
@@ -385,7 +387,8 @@ def iterative_spike_filter(clean: DataFrame, tolerance: float = 0.2, max_rounds:
     active = None
     removed_so_far = None
     removed_rounds = []
-    for round_no in range(1, max_rounds + 1):
+    # Every round but the last removes a tick, so the rounds end by themselves.
+    for round_no in count(1):
         candidates = base if active is None else base.join(active, keys, "left_semi")
         if removed_so_far is not None:
             candidates = candidates.join(removed_so_far, ["symbol", "ts"], "left_anti")
@@ -402,8 +405,6 @@ def iterative_spike_filter(clean: DataFrame, tolerance: float = 0.2, max_rounds:
         gone = removed.select("symbol", "ts")
         removed_so_far = gone if removed_so_far is None else removed_so_far.unionByName(gone)
         active = removed.select(*keys).distinct()
-    else:
-        raise RuntimeError(f"spike filter did not settle in {max_rounds} rounds")
     if not removed_rounds:
         return clean.sparkSession.createDataFrame([], "symbol STRING, ts TIMESTAMP_NTZ, price DOUBLE, round INT")
     result = removed_rounds[0]
