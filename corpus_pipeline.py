@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from quarry.llm import exact_dedup, packing, secrets, simhash, toxicity
 from quarry.llm.columns import without
-from quarry.llm.queries import labelled_documents
+from quarry.llm.queries import learnt_labels
 from quarry.session import new_run_folder
 from quarry.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, with its language's threshold, finds clean."""
-    model = toxicity.train(labelled_documents(docs, read_table(spark, sf_dir, "labels")))
+    model = toxicity.train(docs, learnt_labels(read_table(spark, sf_dir, "labels")))
     return without(docs, toxicity.toxicity(docs, model).where("toxic"))
 
 

@@ -82,16 +82,14 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack(read_table(spark, tables_dir, "documents"), length=1024)
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the toxicity model may learn from: those with a label, less one fold in
-    four, which stays unseen."""
-    known = labels.where(fold(4) != 2).select("doc_id", F.col("toxic").cast("int").alias("label"))
-    return docs.select("doc_id", "text", "lang").join(known, "doc_id")
+def learnt_labels(labels: DataFrame) -> DataFrame:
+    """The labels that the toxicity model may learn from: all but one fold in four, which stays unseen."""
+    return labels.where(fold(4) != 2).select("doc_id", F.col("toxic").cast("int").alias("label"))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely every text is toxic, and the verdict at 0.3 and at its language's threshold."""
     docs = read_table(spark, tables_dir, "documents")
-    model = toxicity.train(labelled_documents(docs, read_table(spark, tables_dir, "labels")))
+    model = toxicity.train(docs, learnt_labels(read_table(spark, tables_dir, "labels")))
     found = toxicity.toxicity(docs, model)
     return found.select("doc_id", (fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "toxic")

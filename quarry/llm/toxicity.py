@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.columns import texts
+from quarry.session import new_run_folder
 
 BUCKETS, SIZE, FILTERS, WIDTHS = 1 << 20, 8, 8, (1, 2, 3)
 # Lower case for A-Z, and a space for ASCII punctuation and control characters.
@@ -117,14 +118,11 @@ class ConvolutionalModel:
         return np.maximum.reduceat(answers, ends - sizes)
 
 
-def train(labelled: DataFrame, most: int = 1500, longest: int = 100_000, steps: int = 12_000, rate: float = 0.1, seed: int = 7) -> ConvolutionalModel:
-    """A model from ``doc_id``, ``text``, ``lang`` and ``label`` (0 or 1).
+def _sample(docs: DataFrame, labels: DataFrame, most: int, longest: int) -> tuple[list[tuple], dict[int, int]]:
+    """``(word ids, label, language)`` of the chosen documents, and how many documents have each label.
 
-    It is fitted on a sample: for each label the ``most`` documents, of at most ``longest``
-    characters, whose ids hash lowest. It takes ``steps`` documents in turn, each
-    time without half of its words, so that no single word decides. A fifth of them is kept from the fit and sets the bias right
-    for the labels' true shares, and a threshold for each language: the lowest score that keeps
-    false alarms in the language at one in a hundred or fewer. Rows without a label are left out.
+    The choice is made on ids, hashes and lengths, so that only the chosen texts ever move; there
+    are at most ``most`` for each label, few enough to broadcast their ids.
     """
 
     def as_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,12 +130,34 @@ def train(labelled: DataFrame, most: int = 1500, longest: int = 100_000, steps:
             ids = [word_ids(t.as_py()).tobytes() for t in batch.column("text")]
             yield pa.record_batch([batch.column("label"), batch.column("lang"), pa.array(ids, pa.binary())], names=["label", "lang", "ids"])
 
-    usable = labelled.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"), F.col("label").cast("int")).where("label IN (0, 1)")
-    totals = {r.label: r.n for r in usable.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    rows = []
-    for label in (0, 1):
-        lowest = usable.where((F.col("label") == label) & (F.length("text") <= longest)).orderBy(F.xxhash64("doc_id"), "text").limit(most)
-        rows += [(np.frombuffer(r.ids, np.uint32), r.label, r.lang) for r in lowest.mapInArrow(as_ids, "label int, lang string, ids binary").collect()]
+    spark, folder = docs.sparkSession, new_run_folder(docs.sparkSession, "labelled")
+    whole = texts(docs, F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang")).withColumn("hash", F.xxhash64("text"))
+    usable = labels.select("doc_id", F.col("label").cast("int").alias("label")).where("label IN (0, 1)")
+    whole.select("doc_id", "hash", F.length("text").alias("chars")).join(usable, "doc_id").write.parquet(folder)
+    known = spark.read.parquet(folder)
+    totals = {r.label: r.n for r in known.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    short = known.where(F.col("chars") <= longest).select("doc_id", "hash", "label").distinct()
+    lowest = [short.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "hash").limit(most) for label in (0, 1)]
+    chosen = whole.join(F.broadcast(lowest[0].union(lowest[1])), ["doc_id", "hash"])
+    once = chosen.groupBy("doc_id", "hash", "label").agg(F.min("text").alias("text"), F.min("lang").alias("lang"))
+    rows = once.orderBy("label", F.xxhash64("doc_id"), "hash").select("label", "lang", "text")
+    return [(np.frombuffer(r.ids, np.uint32), r.label, r.lang) for r in rows.mapInArrow(as_ids, "label int, lang string, ids binary").collect()], totals
+
+
+def train(
+    docs: DataFrame, labels: DataFrame, most: int = 1500, longest: int = 100_000, steps: int = 12_000, rate: float = 0.1, seed: int = 7
+) -> ConvolutionalModel:
+    """A model from the ``doc_id``, ``text`` and ``lang`` of ``docs`` and the ``doc_id`` and ``label``
+    (0 or 1) of ``labels``.
+
+    It is fitted on a sample: for each label the ``most`` documents, of at most ``longest``
+    characters, whose ids hash lowest; repeated rows count once there. It takes ``steps`` documents
+    in turn, each time without half of its words, so that no single word decides. A fifth of them is
+    kept from the fit and sets the bias right for the labels' true shares, and a threshold for each
+    language: the lowest score that keeps false alarms in the language at one in a hundred or fewer.
+    Documents without a label are left out.
+    """
+    rows, totals = _sample(docs, labels, most, longest)
     fit, kept = [r for i, r in enumerate(rows) if i % 5], rows[::5]
     model, dice = ConvolutionalModel.fresh([r[0] for r in fit], 4, seed), np.random.default_rng(seed)
     inputs = [model.rows[r[0]] for r in fit]
