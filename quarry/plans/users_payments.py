@@ -337,13 +337,16 @@ def _published_table(url: str) -> str:
     return '"public".analysis' if url.startswith("jdbc:derby:") else "public.analysis"
 
 
-def users_payments_summary(spark: SparkSession, tables_dir: str, ds=DEFAULT_RUN_DATE) -> DataFrame:
-    """Run the daily summary job on the tables in ``tables_dir``."""
+def users_payments_summary(spark: SparkSession, tables_dir: str, ds=DEFAULT_RUN_DATE, root: str | None = None) -> DataFrame:
+    """Run the daily summary job on the tables in ``tables_dir`` for run date ``ds``.
+
+    Dated exports collect below ``root``; without one, the run has a new folder of its own.
+    """
     return publish_users_payments_summary(
         spark,
         f"{tables_dir.rstrip('/')}/users.parquet",
         f"{tables_dir.rstrip('/')}/payments.parquet",
-        new_run_folder(spark, "users_payments_summary"),
+        root or new_run_folder(spark, "users_payments_summary"),
         ds,
         jdbc_url=_jdbc_url(spark),
     )
@@ -406,16 +409,6 @@ def dataframe_transform(df: DataFrame, fn, *args, **kwargs) -> DataFrame:
     return df.transform(fn, *args, **kwargs)
 
 
-def grouped_pandas_transform(df: DataFrame, keys: list[str], fn, schema: str) -> DataFrame:
-    """Apply pandas code per key group with ``applyInPandas`` (Arrow batches, one group per call).
-
-    For user code written against pandas that splits by key. Each call holds one group in
-    memory, so the keys must spread the rows; prefer :func:`dataframe_transform` with
-    DataFrame operations when the logic can be expressed there.
-    """
-    return df.groupBy(*keys).applyInPandas(fn, schema)
-
-
 def _orders_and_mean_by_city(df: DataFrame) -> DataFrame:
     """An example user function with mixed-case output names."""
     totals = ops.totals_of_joined_rows(df)

@@ -4,11 +4,12 @@ import uuid
 
 from quarry.operators.replication import DRIVER_SCHEMA
 from quarry.plans import replication as rp
-from quarry.sources import jdbc
+from quarry.plans import users_payments as up
+from quarry.sources import files, jdbc
 from quarry.sources.tables import read_table
 from tests.compare import assert_matches_sql
 
-DECIMALS = "average_rating DECIMAL(31,11), total_earnings DECIMAL(31,11)"
+DECIMALS = "average_rating DECIMAL(31,18), total_earnings DECIMAL(31,18)"
 
 
 def _url():
@@ -42,3 +43,18 @@ def test_replace_table_leaves_one_copy(spark, small_dir):
     jdbc.jdbc_replace_table(users, url, "people")
     jdbc.jdbc_replace_table(users, url, "people")
     assert jdbc.jdbc_table_scan(spark, url, "people").count() == users.count()
+
+
+def test_copy_between_databases(spark, odd_dir, odd_duck):
+    source, target = _url(), _url()
+    read_table(spark, odd_dir, "drivers_source").write.option("createTableColumnTypes", DECIMALS).jdbc(source, "drivers")
+    # The target is absent at first and ends with one row for each key.
+    for _ in range(2):
+        got = rp.copy_drivers_between_databases(spark, source, "drivers", target, "copied")
+        assert_matches_sql(got, odd_duck, rp.FIRST_ROW_PER_KEY_SQL)
+
+
+def test_summaries_of_two_dates_collect_under_one_root(spark, small_dir, tmp_path):
+    root = str(tmp_path)
+    rows = [up.users_payments_summary(spark, small_dir, ds, root).count() for ds in ("2025-01-01", "2025-01-02")]
+    assert [files.read_dated_parquet(spark, f"{root}/analysis", ds).count() for ds in ("2025-01-01", "2025-01-02")] == rows
