@@ -35,7 +35,8 @@ def word_ids(text: str) -> np.ndarray:
 @dataclass
 class ConvolutionalModel:
     """The embedding that each bucket uses (0, a zero vector, for words too rare to learn from),
-    embeddings, a filter bank for each width, and the weights of the filters' strongest answers."""
+    embeddings, a filter bank for each width, and the weights of the filters' strongest answers.
+    ``threshold`` is for languages that ``thresholds`` lacks."""
 
     rows: np.ndarray
     embeddings: np.ndarray
@@ -43,6 +44,7 @@ class ConvolutionalModel:
     weights: np.ndarray
     bias: float = 0.0
     thresholds: dict[str, float] = field(default_factory=dict)
+    threshold: float = 0.3
 
     @classmethod
     def fresh(cls, documents: list[np.ndarray], least: int, seed: int) -> ConvolutionalModel:
@@ -119,7 +121,7 @@ class ConvolutionalModel:
 
 
 def _sample(docs: DataFrame, labels: DataFrame, most: int, longest: int) -> tuple[list[tuple], dict[int, int]]:
-    """``(word ids, label, language)`` of the chosen documents, and how many documents have each label.
+    """``(word ids, label, hash of the text)`` of the chosen documents, and how many documents have each label.
 
     The choice is made on ids, hashes and lengths, so that only the chosen texts ever move; there
     are at most ``most`` for each label, few enough to broadcast their ids.
@@ -128,10 +130,10 @@ def _sample(docs: DataFrame, labels: DataFrame, most: int, longest: int) -> tupl
     def as_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = [word_ids(t.as_py()).tobytes() for t in batch.column("text")]
-            yield pa.record_batch([batch.column("label"), batch.column("lang"), pa.array(ids, pa.binary())], names=["label", "lang", "ids"])
+            yield pa.record_batch([batch.column("label"), batch.column("hash"), pa.array(ids, pa.binary())], names=["label", "hash", "ids"])
 
     spark, folder = docs.sparkSession, new_run_folder(docs.sparkSession, "labelled")
-    whole = texts(docs, F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang")).withColumn("hash", F.xxhash64("text"))
+    whole = texts(docs).withColumn("hash", F.xxhash64("text"))
     usable = labels.select("doc_id", F.col("label").cast("int").alias("label")).where("label IN (0, 1)")
     whole.select("doc_id", "hash", F.length("text").alias("chars")).join(usable, "doc_id").write.parquet(folder)
     known = spark.read.parquet(folder)
@@ -139,9 +141,24 @@ def _sample(docs: DataFrame, labels: DataFrame, most: int, longest: int) -> tupl
     short = known.where(F.col("chars") <= longest).select("doc_id", "hash", "label").distinct()
     lowest = [short.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "hash").limit(most) for label in (0, 1)]
     chosen = whole.join(F.broadcast(lowest[0].union(lowest[1])), ["doc_id", "hash"])
-    once = chosen.groupBy("doc_id", "hash", "label").agg(F.min("text").alias("text"), F.min("lang").alias("lang"))
-    rows = once.orderBy("label", F.xxhash64("doc_id"), "hash").select("label", "lang", "text")
-    return [(np.frombuffer(r.ids, np.uint32), r.label, r.lang) for r in rows.mapInArrow(as_ids, "label int, lang string, ids binary").collect()], totals
+    once = chosen.groupBy("doc_id", "hash", "label").agg(F.min("text").alias("text"))
+    rows = once.orderBy("label", F.xxhash64("doc_id"), "hash").select("label", "hash", "text")
+    return [(np.frombuffer(r.ids, np.uint32), r.label, r.hash) for r in rows.mapInArrow(as_ids, "label int, hash long, ids binary").collect()], totals
+
+
+def set_thresholds(model: ConvolutionalModel, docs: DataFrame, labels: DataFrame, enough: int = 200) -> None:
+    """Set the model's thresholds from the scores of all ``docs`` labelled 0: the lowest, of 0.3 or
+    more, that keeps false alarms at one in a hundred.
+
+    A language with ``enough`` such documents has its own, which then no one or two of them decide.
+    All others share the threshold of all languages together.
+    """
+    clean = labels.where(F.col("label").cast("int") == 0).select("doc_id").distinct()
+    scores = toxicity(docs, model).select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), "score").join(clean, "doc_id")
+    found = scores.rollup("lang").agg(F.count("*").alias("n"), F.percentile_approx("score", 0.99, 10000).alias("bar"))
+    bars = {r.lang: max(0.3, r.bar + 1e-6) for r in found.where((F.col("n") >= enough) | F.col("lang").isNull()).collect() if r.n}
+    model.threshold = bars.pop(None, 0.3)
+    model.thresholds = bars
 
 
 def train(
@@ -152,13 +169,13 @@ def train(
 
     It is fitted on a sample: for each label the ``most`` documents, of at most ``longest``
     characters, whose ids hash lowest; repeated rows count once there. It takes ``steps`` documents
-    in turn, each time without half of its words, so that no single word decides. A fifth of them is
-    kept from the fit and sets the bias right for the labels' true shares, and a threshold for each
-    language: the lowest score that keeps false alarms in the language at one in a hundred or fewer.
-    Documents without a label are left out.
+    in turn, each time without half of its words, so that no single word decides, and its bias is set
+    right for the labels' true shares. A fifth of the sample is kept from the fit, so that a small
+    table too has documents for the thresholds: those come from every labelled document whose text
+    was not fitted (see :func:`set_thresholds`). Documents without a label are left out.
     """
     rows, totals = _sample(docs, labels, most, longest)
-    fit, kept = [r for i, r in enumerate(rows) if i % 5], rows[::5]
+    fit = [r for i, r in enumerate(rows) if i % 5]
     model, dice = ConvolutionalModel.fresh([r[0] for r in fit], 4, seed), np.random.default_rng(seed)
     inputs = [model.rows[r[0]] for r in fit]
     order = (i for _ in range(steps) for i in dice.permutation(len(fit)))
@@ -168,10 +185,8 @@ def train(
     if len(totals) == 2:
         shares = [sum(r[1] == label for r in fit) / totals[label] for label in (0, 1)]
         model.bias += float(np.log(max(shares[0], 1e-9) / max(shares[1], 1e-9)))
-    scores = model.scores([r[0] for r in kept], model.tables())
-    for lang in {r[2] for r in kept}:
-        clean = np.sort([s for s, r in zip(scores, kept) if r[2] == lang and not r[1]])[::-1]
-        model.thresholds[lang] = float(max(0.3, clean[len(clean) // 100] + 1e-6)) if len(clean) else 0.3
+    fitted = F.xxhash64(F.coalesce("text", F.lit(""))).isin([r[2] for r in fit])
+    set_thresholds(model, docs.where(~fitted), labels)
     return model
 
 
@@ -180,7 +195,7 @@ def toxicity(docs: DataFrame, model: ConvolutionalModel) -> DataFrame:
     also heeds the threshold of the document's language.
 
     A null text is an empty one and gets the score of a text without words. A language without a
-    threshold uses 0.3. Repeated rows and rows without an id get their own row each.
+    threshold uses the common one. Repeated rows and rows without an id get their own row each.
     """
     tables = model.tables()
 
@@ -191,5 +206,5 @@ def toxicity(docs: DataFrame, model: ConvolutionalModel) -> DataFrame:
 
     found = texts(docs, F.col("lang").cast("string").alias("lang")).withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(scored, "doc_id long, lang string, score double")
     known = [F.lit(x) for pair in model.thresholds.items() for x in pair]
-    threshold: Column = F.coalesce(F.create_map(*known)[F.coalesce("lang", F.lit(""))], F.lit(0.3)) if known else F.lit(0.3)
+    threshold: Column = F.coalesce(F.create_map(*known)[F.coalesce("lang", F.lit(""))], F.lit(model.threshold)) if known else F.lit(model.threshold)
     return found.withColumn("toxic", F.col("score") >= threshold)
