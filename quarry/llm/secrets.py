@@ -1,6 +1,6 @@
 """Secrets in texts: three known forms, and other strings that look random.
 
-Two Markov models of characters, one of random strings and one of ordinary identifiers, are counted
+Two Markov models of characters, one of random strings and one of ordinary tokens, are counted
 from labelled samples. A long token is random if the first explains it better than the second by a
 margin. Everything is a column expression over whole texts.
 """
@@ -25,7 +25,10 @@ KINDS = [*[kind for kind, *_ in FORMS], "random"]
 # Tokens that the models judge, and their characters; every character has a number from 1.
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-IDENTIFIER = r"(?<![A-Za-z0-9+/_=-])[A-Za-z_]{12,}(?![A-Za-z0-9+/_=-])"
+# Ordinary tokens: letters and underscores alone, or words, words with a short number and numbers,
+# set apart by other characters (paths, slugs, dates), or those characters alone (rules).
+PART = r"(?:[A-Z]?[a-z]++[0-9]{0,4}+|[A-Z]++[0-9]{0,4}+|[0-9]++)(?![A-Za-z0-9])"
+ORDINARY = rf"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-]{{12}})(?:[A-Za-z_]++|(?:[+/_=-]*+{PART})*+[+/_=-]*+)(?![A-Za-z0-9+/_=-])"
 MASK = "[SECRET]"
 
 
@@ -64,10 +67,10 @@ def train(samples: DataFrame, margin: float = 10.0) -> RandomStringModel:
 
 
 def samples(docs: DataFrame) -> DataFrame:
-    """Labelled samples from the texts themselves: the secrets of known form, and long words of
-    letters alone as ordinary identifiers."""
+    """Labelled samples from the texts themselves: the secrets of known form, and long tokens
+    of ordinary structure (names, paths, slugs, dates, numbers and rules)."""
     found = [F.transform(F.regexp_extract_all("text", F.lit(p), group), lambda v: F.struct(v.alias("value"), F.lit(True).alias("secret"))) for _, p, group, _ in FORMS]
-    ordinary = F.transform(F.regexp_extract_all("text", F.lit(IDENTIFIER), 0), lambda v: F.struct(v.alias("value"), F.lit(False).alias("secret")))
+    ordinary = F.transform(F.regexp_extract_all("text", F.lit(ORDINARY), 0), lambda v: F.struct(v.alias("value"), F.lit(False).alias("secret")))
     return texts(docs).select(F.explode(F.concat(*found, ordinary)).alias("s")).select("s.*")
 
 
