@@ -1,7 +1,8 @@
 """Prepares a corpus for training: from raw documents to packed sequences of tokens.
 
 Each stage takes what the one before it kept, stored as Parquet, and returns the documents it keeps;
-the last returns the pieces of the packed sequences.
+the last returns the pieces of the packed sequences. Documents are kept or rejected row by row, by a
+key that they get when they are first stored, since ids may be missing or repeated.
 """
 
 from __future__ import annotations
@@ -16,20 +17,42 @@ from quarry.session import new_run_folder
 from quarry.sources.tables import read_table
 
 
+ROW = "row_key"
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs``, stored with a key of its own for each row, unless they have one. Keys ascend with
+    ``doc_id``; rows without an id come last."""
+    if ROW in docs.columns:
+        return docs
+    folder = new_run_folder(docs.sparkSession, "keyed")
+    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
+    docs.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(ROW, F.monotonically_increasing_id()).write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
+
+
+def by_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with their row keys as ids."""
+    return docs.withColumn("doc_id", F.col(ROW))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, with its language's threshold, finds clean."""
+    docs = with_row_keys(docs)
     model = toxicity.train(docs, learnt_labels(read_table(spark, sf_dir, "labels")))
-    return without(docs, toxicity.toxicity(docs, model).where("toxic"))
+    return without(docs, toxicity.toxicity(by_row(docs), model).where("toxic"), ROW)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with equal texts, the one with the smallest id."""
-    return without(docs, exact_dedup.exact_duplicates(docs).where("NOT kept"))
+    """Of documents with equal texts, one with the smallest id."""
+    docs = with_row_keys(docs)
+    return without(docs, exact_dedup.exact_duplicates(by_row(docs)).where("NOT kept"), ROW)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id."""
-    return without(docs, simhash.near_duplicates(docs, words=3, distance=3).where("doc_id != component_id"))
+    """Of each group of near duplicates, one document with the smallest id."""
+    docs = with_row_keys(docs)
+    return without(docs, simhash.near_duplicates(by_row(docs), words=3, distance=3).where("doc_id != component_id"), ROW)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

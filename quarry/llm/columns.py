@@ -22,7 +22,7 @@ def lower_ascii(text: Column) -> Column:
     return F.when(plain, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose ``doc_id`` is in ``rejected``. Rows that share an id stay or
-    go together; rows without an id stay."""
-    return docs.join(rejected.select(F.col("doc_id").alias("_rejected")), F.col("doc_id") == F.col("_rejected"), "left_anti")
+def without(docs: DataFrame, rejected: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``docs`` less the rows whose ``key`` is a ``doc_id`` in ``rejected``. Rows that share a key
+    stay or go together; rows without one stay."""
+    return docs.join(rejected.select(F.col("doc_id").alias("_rejected")), F.col(key) == F.col("_rejected"), "left_anti")
