@@ -307,6 +307,8 @@ def train(docs: DataFrame, lexicon: Lexicon, rate: float = 0.01, side_by_side: i
                         held = []
             for some in _by_length(held, side_by_side):
                 trainer.read(some)
+            if trainer.tokens:
+                trainer.step()
             if tokens:
                 yield flat(own.weights, tokens)
 
