@@ -73,14 +73,16 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
     without an id keep all their lines and count for none. No documents give no rows.
     """
     spark, folder = docs.sparkSession, new_run_folder(docs.sparkSession, "lines")
-    split = texts(docs).withColumn("lines", F.split("text", "\n"))
+    # Rows that share an id may differ in text, so the places of lines belong to both.
+    row = ["doc_id", "text_hash"]
+    split = texts(docs).withColumns({"lines": F.split("text", "\n"), "text_hash": F.xxhash64("text")})
     line = (
         split.where("doc_id IS NOT NULL")
-        .select("doc_id", F.posexplode("lines").alias("at", "line"))
+        .select(*row, F.posexplode("lines").alias("at", "line"))
         .where(F.length("line") >= min_chars)
-        .select("doc_id", "at", line_key(F.col("line")).alias("key"))
+        .select(*row, "at", line_key(F.col("line")).alias("key"))
         .where(F.length("key") >= min_chars)
-        .select("doc_id", "at", F.xxhash64("key").alias("hash"), F.xxhash64(F.lit(1), "key").alias("check"))
+        .select(*row, "at", F.xxhash64("key").alias("hash"), F.xxhash64(F.lit(1), "key").alias("check"))
     )
     line.write.parquet(f"{folder}/lines")
     held = spark.read.parquet(f"{folder}/lines")
@@ -95,14 +97,14 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
     # Written first, so that the join is between two plain shuffles and a very common line is split.
     runs.lines().where(F.col("holders") >= min_docs).select(*KEY, "keeper").write.parquet(f"{folder}/repeated")
     repeated = spark.read.parquet(f"{folder}/repeated")
-    drops = held.join(repeated, KEY).where("doc_id != keeper").select("doc_id", "at").distinct().groupBy("doc_id").agg(F.sort_array(F.collect_list("at")).alias("drops"))
+    drops = held.join(repeated, KEY).where("doc_id != keeper").select(*row, "at").distinct().groupBy(*row).agg(F.sort_array(F.collect_list("at")).alias("drops"))
     # The lines that stay are the stretches between those that go.
     stretches = F.zip_with(
         F.concat(F.array(F.lit(-1)), "drops"),
         F.concat("drops", F.array(F.size("lines"))),
         lambda a, b: F.slice("lines", a + 2, b - a - 1),
     )
-    return split.join(drops, "doc_id", "left").select(
+    return split.join(drops, row, "left").select(
         "doc_id",
         F.when(F.col("drops").isNull(), F.col("text")).otherwise(F.concat_ws("\n", F.flatten(stretches))).alias("kept"),
         F.size("lines").cast("long").alias("n_lines"),
