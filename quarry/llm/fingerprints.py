@@ -9,8 +9,6 @@ lanes of different passages agree by chance only.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,12 +72,18 @@ def in_blocks(docs: DataFrame, least: int = 64, most_blocks: int = 65536) -> Dat
     copy of the document that follows its last one (``guest``), so that every document meets the
     next one inside its block. The last document is followed by the first (``wraps``).
 
-    Blocks are equal stretches of the id range, ``least`` ids wide or more and ``most_blocks`` in
-    number or fewer, which bounds the table of their first ids that is broadcast.
+    Blocks are cut at approximate quantiles of the ids, so that each holds a like number of
+    documents, about ``least`` or more, however the ids are spread. There are ``most_blocks`` or
+    fewer, which bounds the table of their first ids that is broadcast.
     """
-    low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
-    width = max(least, math.ceil(((high or 0) - (low or 0) + 1) / (most_blocks - 2)))
-    block = F.expr(f"doc_id div {width} - int(doc_id < 0)")
+    number = min(most_blocks, docs.agg(F.count("doc_id")).first()[0] // least)
+    shares = F.split(F.lit(",".join(str(i / number) for i in range(1, number))), ",").cast("array<double>")
+    cuts = sorted(set(docs.agg(F.percentile_approx("doc_id", shares, 10 * number)).first()[0] or [])) if number > 1 else []
+    table = F.split(F.lit(",".join(map(str, cuts))), ",").cast("array<bigint>")
+    # A binary search for the number of cuts up to an id.
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(cuts).bit_length()))])
+    search = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(table, at + step - 1) <= F.col("doc_id"), at + step).otherwise(at))
+    block = F.when(F.col("doc_id").isNotNull(), search.cast("long") if cuts else F.lit(0).cast("long"))
     # Rows without an id have no neighbours: the text's hash spreads them out.
     placed = docs.withColumn("block", F.coalesce(block, F.xxhash64("text")))
     firsts = placed.where("doc_id IS NOT NULL").groupBy("block").agg(F.min("doc_id").alias("first"))
