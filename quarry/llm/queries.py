@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import exact_dedup, fingerprints, language_model, line_dedup, packing, secrets, sentence_pieces, simhash, token_store, toxicity
+from quarry.llm import clustering, exact_dedup, fingerprints, language_model, line_dedup, minhash, packing, secrets, sentence_pieces, simhash, token_store, toxicity
 from quarry.session import new_run_folder
 from quarry.sources.tables import read_table
 
@@ -93,3 +93,13 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.train(docs, learnt_labels(read_table(spark, tables_dir, "labels")))
     found = toxicity.toxicity(docs, model)
     return found.select("doc_id", (fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "toxic")
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every whole vector of ``embeddings`` with the nearest of 40 centroids, after five rounds."""
+    return clustering.cluster(read_table(spark, tables_dir, "embeddings"), clusters=40, rounds=5, dimensions=64, scale=256, seed=2)
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of every document among those that have four fifths of their two-word shingles in common."""
+    return minhash.near_duplicates(read_table(spark, tables_dir, "documents"), words=2, per_cent=80)
