@@ -19,19 +19,19 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from quarry.llm.columns import lower_ascii, texts
+from quarry.llm.columns import texts
 from quarry.operators.graph import connected_components
 from quarry.session import new_run_folder
 
 # 32 bands of 5 hashes: documents 0.8 alike miss each other in all of them 3 times in a million.
 BANDS, DEPTH, BATCH = 32, 5, 32
 FACTORS = np.random.default_rng(13).integers(1 << 63, size=(BANDS * DEPTH, 1), dtype=np.uint64) * 2 + 1
-# A task compares this many documents with as many others at once; larger groups are dealt out.
-GROUP = 4096
+# A task compares about this many documents with as many others; larger groups are dealt out.
+GROUP = 512
 
 
 def shingle_hashes(text: str, words: int) -> np.ndarray:
@@ -57,13 +57,6 @@ def fewest_matches(similarity: float, miss: float) -> list[int]:
     return found
 
 
-def shingles(text: Column, words: int) -> Column:
-    """The distinct shingles of a text themselves, for texts with at least one word."""
-    tokens = F.filter(F.split(lower_ascii(text), r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    runs = lambda ws: F.transform(F.sequence(F.lit(1), F.greatest(F.size(ws) - words + 1, F.lit(1))), lambda i: F.array_join(F.slice(ws, i, words), " "))
-    return F.array_distinct(F.element_at(F.transform(F.array(tokens), runs), 1))
-
-
 def _prints(docs: DataFrame, words: int) -> DataFrame:
     """Per document the size of its set, a digest of the set and its signature, both null if it is empty."""
 
@@ -90,44 +83,71 @@ def _bands(sets: DataFrame) -> DataFrame:
     return sets.select("node", "print").mapInArrow(bands_of, "band long, node long")
 
 
-def _candidates(members: DataFrame, per_cent: int, miss: float) -> DataFrame:
-    """Pairs ``a``, ``b`` of nodes that share a band, one of them a guest, that are in different parts
-    and may be similar enough.
+def _sets(docs: DataFrame, words: int) -> DataFrame:
+    """``node``, ``print`` and ``shingles``: the whole set of each text."""
+
+    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = pa.array([shingle_hashes(t.as_py(), words).tobytes() for t in batch.column("text")], pa.binary())
+            yield pa.record_batch([batch.column("node"), batch.column("print"), sets], names=["node", "print", "shingles"])
+
+    return docs.select("node", "print", "text").mapInArrow(sets_of, "node long, print binary, shingles binary")
+
 
-    ``members`` has ``band``, ``node``, ``part``, ``print``, whether the node is a ``guest``, and how many
-    members and guests the band has. Large bands are dealt out in tiles of some of its members and
-    some of its guests, so that every guest still meets every member.
+def in_common(a: np.ndarray, b: np.ndarray) -> int:
+    """How many values two sorted sets share."""
+    return np.count_nonzero(a[np.minimum(np.searchsorted(a, b), len(a) - 1)] == b)
+
+
+def _links(rows: DataFrame, sets: DataFrame, per_cent: int, miss: float) -> DataFrame:
+    """Links ``a``, ``b`` between the guests of each ``home`` and its members, for those in different parts.
+
+    ``rows`` has ``home``, ``node``, the ``part`` that the node is known to belong to, and whether it is a
+    ``guest``. Once a guest is linked to the home's own part, further links to it are left out. Each task
+    holds up to about ``GROUP`` guests and reads as many members one by one; larger homes are dealt out
+    so that every guest still meets every member.
     """
     least = fewest_matches(per_cent / 100, miss)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(zip(*(c.to_pylist() for c in b.columns)) for b in batches)
-        pairs = []
-        for _, tile in groupby(rows, itemgetter(0, 1, 2)):
-            _, _, _, visits, nodes, parts, prints = zip(*tile)
-            visits, nodes, parts = np.array(visits), np.array(nodes), np.array(parts)
-            prints = np.frombuffer(b"".join(prints), "<u4").reshape(len(nodes), -1)
-            for i in np.flatnonzero(visits):
-                left, agree = np.flatnonzero(~visits & (parts != parts[i])), 0
+        links = []
+        for (home, _, _), tile in groupby(rows, itemgetter(0, 1, 2)):
+            tile = ((visits, node, part, *map(np.frombuffer, both, ("<u4", "<u8"))) for _, _, _, visits, node, part, *both in tile)
+            guests = []
+            for visits, node, part, own, shingles in tile:
+                if visits:
+                    guests.append((node, part, own, shingles))
+                    continue
+                if isinstance(guests, list):
+                    nodes, parts, prints, sets = zip(*guests)
+                    guests, parts, prints, linked = nodes, np.array(parts), np.array(prints), np.zeros(len(nodes), bool)
+                left, agree = np.flatnonzero((parts != part) & ~(linked & (part == home))), 0
                 for k, enough in enumerate(least):
                     some = slice(k * BATCH, (k + 1) * BATCH)
-                    agree = agree + (prints[left, some] == prints[i, some]).sum(1)
+                    agree = agree + (prints[left, some] == own[some]).sum(1)
                     left, agree = left[agree >= enough], agree[agree >= enough]
-                pairs.extend((int(nodes[i]), b) for b in nodes[left].tolist())
-                if len(pairs) >= GROUP:
-                    yield pa.record_batch([pa.array(e, pa.int64()) for e in zip(*pairs)], names=["a", "b"])
-                    pairs = []
-        if pairs:
-            yield pa.record_batch([pa.array(e, pa.int64()) for e in zip(*pairs)], names=["a", "b"])
-
-    own = lambda n: F.array(F.pmod(F.xxhash64("node"), F.ceil(F.col(n) / GROUP)))
-    every = lambda n: F.sequence(F.lit(0).cast("long"), F.ceil(F.col(n) / GROUP) - 1)
-    tiles = lambda rows, a, b, visits: rows.withColumn("x", F.explode(a("members"))).withColumn("y", F.explode(b("guests"))).select(
-        "band", "x", "y", F.lit(visits).alias("visits"), "node", "part", "print"
-    )
-    both = tiles(members, own, every, False).union(tiles(members.where("guest"), every, own, True))
-    met = both.repartition("band", "x", "y").sortWithinPartitions("band", "x", "y").mapInArrow(compare, "a long, b long")
-    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+                for i in left:
+                    both = in_common(sets[i], shingles)
+                    if 100 * both >= per_cent * (len(sets[i]) + len(shingles) - both):
+                        links.append((guests[i], node))
+                        linked[i] |= part == home
+            if len(links) >= GROUP:
+                yield pa.record_batch([pa.array(e, pa.int64()) for e in zip(*links)], names=["a", "b"])
+                links = []
+        if links:
+            yield pa.record_batch([pa.array(e, pa.int64()) for e in zip(*links)], names=["a", "b"])
+
+    tiles = lambda n: F.ceil(n / GROUP)
+    sizes = rows.groupBy("home").agg(tiles(F.count("*")).alias("across"), tiles(F.count_if("guest")).alias("down"))
+    one = lambda n: F.array(F.pmod(F.xxhash64("node"), F.col(n)))
+    every = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+    dealt = lambda some, x, y, visits: some.withColumn("x", F.explode(x("across"))).withColumn("y", F.explode(y("down"))).withColumn("visits", F.lit(visits))
+    placed = rows.join(sizes, "home")
+    both = dealt(placed, one, every, False).union(dealt(placed.where("guest"), every, one, True)).join(sets, "node")
+    keys = ["home", "x", "y"]
+    tiled = both.repartition(*keys).sortWithinPartitions(*keys, F.desc("visits"))
+    return tiled.select(*keys, "visits", "node", "part", "print", "shingles").mapInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, per_cent: int = 80, miss: float = 1e-4) -> DataFrame:
@@ -153,28 +173,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, per_cent: int = 80, miss: f
     distinct = rows.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("least"), example.alias("example"))
     sets = stored(distinct.select("digest", "least", "example.*", F.monotonically_increasing_id().alias("node")), "sets")
 
-    def verified(pairs: DataFrame, name: str) -> DataFrame:
-        pairs = stored(pairs, f"{name}-pairs")
-        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(sets, "node").select("node", F.col("doc_id").alias("id"), "text_id")
-        whole = known.join(nodes, (known.text_id == nodes.text_id) & known.doc_id.eqNullSafe(nodes.id)).dropDuplicates(["node"])
-        whole = stored(whole.select("node", shingles(F.col("text"), words).alias("set")), f"{name}-sets")
-        ends = [whole.select(F.col("node").alias(x), F.col("set").alias(f"set_{x}")) for x in "ab"]
-        common = F.size(F.array_intersect("set_a", "set_b"))
-        return stored(pairs.join(ends[0], "a").join(ends[1], "b").where(100 * common >= per_cent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b"), name)
-
     bands = _bands(sets)
-    shared = bands.groupBy("band").agg(F.count("*").alias("members"), F.min("node").alias("first")).where("members > 1")
+    shared = bands.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("first")).where("n > 1").drop("n")
     met = stored(bands.join(shared, "band"), "bands")
-    prints = sets.select("node", "print")
-    firsts = met.withColumns({"part": F.col("node"), "guest": F.col("node") == F.col("first"), "guests": F.lit(1)})
-    links = verified(_candidates(firsts.join(prints, "node"), per_cent, miss), "links")
+    nodes = sets.join(met.select("node").distinct(), "node").select("node", "print", F.col("doc_id").alias("id"), F.col("text_id").alias("example"))
+    whole = known.join(nodes, (known.text_id == nodes.example) & known.doc_id.eqNullSafe(nodes.id)).dropDuplicates(["node"])
+    whole = stored(_sets(whole, words), "sets-met")
+
+    firsts = met.select(F.col("first").alias("home"), "node").distinct()
+    firsts = firsts.withColumns({"part": F.col("node"), "guest": F.col("node") == F.col("home")})
+    links = stored(_links(firsts, whole, per_cent, miss), "links")
 
     parts = connected_components(spark, links)
-    placed = stored(met.join(parts, "node", "left").withColumn("part", F.coalesce("component", "node")), "parts")
-    home = F.max(F.when(F.col("node") == F.col("first"), F.col("part"))).alias("home")
-    apart = placed.join(placed.groupBy("band").agg(home), "band").withColumn("guest", F.col("part") != F.col("home"))
-    open_bands = apart.where("guest").groupBy("band").agg(F.count("*").alias("guests"))
-    rest = verified(_candidates(apart.join(open_bands, "band").join(prints, "node"), per_cent, miss), "rest")
+    homes = parts.select(F.col("node").alias("first"), F.col("component").alias("home"))
+    placed = met.join(parts, "node", "left").join(homes, "first", "left")
+    placed = placed.select("band", "node", F.coalesce("component", "node").alias("part"), F.coalesce("home", "first").alias("home"))
+    placed = stored(placed.withColumn("guest", F.col("part") != F.col("home")), "parts")
+    apart = placed.join(placed.where("guest").select("band").distinct(), "band").drop("band").distinct()
+    rest = stored(_links(apart, whole, per_cent, miss), "rest")
 
     parts = connected_components(spark, links.union(rest))
     classes = sets.join(parts, "node", "left").select("digest", "least", F.coalesce("component", "node").alias("class"))

@@ -98,7 +98,7 @@ def similar(texts, words, per_cent):
     return [(len(s), g) for s, g in zip(sets, group)]
 
 
-@pytest.mark.parametrize("group", [4096, 3])
+@pytest.mark.parametrize("group", [512, 3])
 def test_near_duplicates(spark, monkeypatch, group):
     monkeypatch.setattr(minhash, "GROUP", group)
     dice = random.Random(4)
