@@ -1,21 +1,19 @@
 """Document fingerprints as homomorphic multiset hashes.
 
-A text is cut into passages (its lines, and their sentences). A passage hashes to a wide vector of
-bits, and a fingerprint is the sum of its passages' vectors, each lane modulo a power of two. So
-the order of passages doesn't matter, and a passage can be added to or taken from a fingerprint
+A text is cut into passages: the sentences of its lines, without the line ends and spaces between
+them, which are only counted. A passage hashes to a wide vector of bits, and a fingerprint is the sum
+of its passages' vectors, each lane modulo a power of two. So the order of passages doesn't matter, and a passage can be added to or taken from a fingerprint
 without the rest of the text. Two fingerprints also tell how much their texts have in common:
 lanes of different passages agree by chance only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.columns import texts
-
-# Cuts keep every character: the passages of a text, joined, are the text.
-PASSAGE_END = r"(?<=\n|[.!?] )"
+# Cuts around each line end, and around the space after a sentence. They keep every character.
+CUT = r"(?=\n)|(?<=\n)|(?<=[.!?])(?= )|(?<=[.!?] )"
 # A 64-bit word carries three lanes of 20 bits, each with a free bit above it for the carry.
 LANE, STEP = 0xFFFFF, 21
 LANES = LANE | LANE << STEP | LANE << 2 * STEP
@@ -23,16 +21,19 @@ ONES = 1 | 1 << STEP | 1 << 2 * STEP
 
 
 def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
-    """``df`` with the fingerprint of column ``text`` as column ``name``: the number of passages,
-    then 126 lanes in 42 words, all modulo 2**20. An empty text has one empty passage."""
-    hashes = F.transform(F.split(F.col(text), PASSAGE_END), lambda p: F.struct(F.xxhash64(p).alias("a"), F.xxhash64(F.lit(1), p).alias("b")))
+    """``df`` with the fingerprint of column ``text`` as column ``name``: one word with the numbers of
+    passages, of line ends and of spaces between sentences, then 126 lanes in 42 words, all modulo 2**20."""
+    passages = F.filter("_parts", lambda p: ~p.isin("", "\n", " "))
+    hashes = F.transform(passages, lambda p: F.struct(F.xxhash64(p).alias("a"), F.xxhash64(F.lit(1), p).alias("b")))
     zero = F.lit(0).cast("long")
 
     def word(part: str, shift: int) -> Column:
-        return F.aggregate("hashes", zero, lambda s, h: (s + F.shiftrightunsigned(h[part], shift).bitwiseAND(F.lit(ONES))).bitwiseAND(F.lit(LANES)))
+        return F.aggregate("_hashes", zero, lambda s, h: (s + F.shiftrightunsigned(h[part], shift).bitwiseAND(F.lit(ONES))).bitwiseAND(F.lit(LANES)))
 
-    words = F.array((F.size("hashes").cast("long")).bitwiseAND(F.lit(LANE)), *[word(part, shift) for part in "ab" for shift in range(STEP)])
-    return df.withColumn("hashes", hashes).withColumn(name, words).drop("hashes")
+    numbers = [F.size("_hashes"), *(F.size(F.filter("_parts", lambda p: p == mark)) for mark in ("\n", " "))]
+    counts = [F.shiftleft(n.cast("long").bitwiseAND(F.lit(LANE)), i * STEP) for i, n in enumerate(numbers)]
+    words = F.array(counts[0] + counts[1] + counts[2], *[word(part, shift) for part in "ab" for shift in range(STEP)])
+    return df.withColumn("_parts", F.split(F.col(text), CUT)).withColumn("_hashes", hashes).withColumn(name, words).drop("_parts", "_hashes")
 
 
 def add(a: Column, b: Column) -> Column:
@@ -54,7 +55,7 @@ def as_text(words: Column) -> Column:
 def centred(words: Column) -> Column:
     """Each lane less what chance gives it, times two; lanes of unlike texts are then unrelated."""
     lanes = F.flatten(F.transform(F.slice(words, 2, 2 * STEP), lambda w: F.array(*[F.shiftright(w, i * STEP).bitwiseAND(F.lit(LANE)) for i in range(3)])))
-    return F.transform(lanes, lambda x: (2 * x - words[0]).cast("double"))
+    return F.transform(lanes, lambda x: (2 * x - words[0].bitwiseAND(F.lit(LANE))).cast("double"))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -67,60 +68,16 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(a == b, 1.0).when(whole > 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0), 2 * dot(a, b) / whole))).otherwise(0.0)
 
 
-def in_blocks(docs: DataFrame, least: int = 64, most_blocks: int = 65536) -> DataFrame:
-    """``docs`` with ``block``, ``guest`` and ``wraps``: blocks of neighbouring ids, each with a
-    copy of the document that follows its last one (``guest``), so that every document meets the
-    next one inside its block. The last document is followed by the first (``wraps``).
+def compare(df: DataFrame, text: str, *others: str) -> DataFrame:
+    """``df`` with ``fingerprint``, that of column ``text``, and for each of the columns ``others`` its
+    fingerprint as ``<name>_fingerprint`` and how alike the texts are as ``near_<name>`` (0 to 1).
 
-    Blocks are cut at approximate quantiles of the ids, so that each holds a like number of
-    documents, about ``least`` or more, however the ids are spread. There are ``most_blocks`` or
-    fewer, which bounds the table of their first ids that is broadcast.
-    """
-    number = min(most_blocks, docs.agg(F.count("doc_id")).first()[0] // least)
-    shares = F.split(F.lit(",".join(str(i / number) for i in range(1, number))), ",").cast("array<double>")
-    cuts = sorted(set(docs.agg(F.percentile_approx("doc_id", shares, 10 * number)).first()[0] or [])) if number > 1 else []
-    table = F.split(F.lit(",".join(map(str, cuts))), ",").cast("array<bigint>")
-    # A binary search for the number of cuts up to an id.
-    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(cuts).bit_length()))])
-    search = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(table, at + step - 1) <= F.col("doc_id"), at + step).otherwise(at))
-    block = F.when(F.col("doc_id").isNotNull(), search.cast("long") if cuts else F.lit(0).cast("long"))
-    # Rows without an id have no neighbours: the text's hash spreads them out.
-    placed = docs.withColumn("block", F.coalesce(block, F.xxhash64("text")))
-    firsts = placed.where("doc_id IS NOT NULL").groupBy("block").agg(F.min("doc_id").alias("first"))
-    order = Window.orderBy("block")
-    before = firsts.select(F.lag("block").over(order).alias("before"), "first")
-    last = firsts.agg(F.max("block").alias("last"))
-    hosts = before.join(F.broadcast(last), how="left").select(
-        F.col("first").alias("doc_id"), F.coalesce("before", "last").alias("host"), F.col("before").isNull().alias("wraps")
-    )
-    guests = docs.join(F.broadcast(hosts), "doc_id").select(*docs.columns, F.col("host").alias("block"), F.lit(True).alias("guest"), "wraps")
-    return placed.select("*", F.lit(False).alias("guest"), F.lit(False).alias("wraps")).unionByName(guests)
-
-
-def compare_with_edits(docs: DataFrame) -> DataFrame:
-    """Fingerprints of every text and of an edited one, whose second half comes from the start of
-    the next document by ascending ``doc_id``, and how alike they are.
-
-    Returns ``doc_id``, ``n_chars``, ``edited``, ``fingerprint``, ``edited_fingerprint``,
-    ``near_edited`` and ``near_next``. A null text is an empty one. Of rows that repeat an id, one
-    follows the other. A row without an id has no next document: its edit only cuts its second
-    half off, and ``near_next`` is null. No documents give no rows.
+    A null text is an empty one; an empty text has no passages, and is like another empty one only.
+    Long texts are read whole, repeated rows are alike, and no rows give no rows. ``df`` may have no
+    other columns named like those added.
     """
-    window = Window.partitionBy("block", F.col("doc_id").isNull()).orderBy("wraps", "doc_id", "guest", "text")
-    rows = in_blocks(texts(docs)).withColumn("next_text", F.when(F.col("doc_id").isNotNull(), F.lead("text").over(window)))
-    half = F.floor(F.length("text") / 2).cast("int")
-    edited = rows.withColumn(
-        "edited", F.concat(F.substring(F.col("text"), F.lit(1), F.length("text") - half), F.coalesce(F.substring(F.col("next_text"), F.lit(1), half), F.lit("")))
-    ).drop("next_text")
-    both = with_fingerprint(with_fingerprint(edited, "text", "own"), "edited", "other")
-    lanes = both.withColumns({"own_lanes": centred(F.col("own")), "other_lanes": centred(F.col("other"))})
-    following = lanes.withColumn("next_lanes", F.when(F.col("doc_id").isNotNull(), F.lead("own_lanes").over(window))).where("NOT guest")
-    return following.select(
-        "doc_id",
-        F.length("text").cast("long").alias("n_chars"),
-        "edited",
-        as_text(F.col("own")).alias("fingerprint"),
-        as_text(F.col("other")).alias("edited_fingerprint"),
-        likeness(F.col("own_lanes"), F.col("other_lanes")).alias("near_edited"),
-        likeness(F.col("own_lanes"), F.col("next_lanes")).alias("near_next"),
-    )
+    for name in (text, *others):
+        df = with_fingerprint(df.withColumn(name, F.coalesce(name, F.lit(""))), name, f"_{name}")
+    like = {f"near_{name}": likeness(centred(F.col(f"_{text}")), centred(F.col(f"_{name}"))) for name in others}
+    prints = {f"{name}_fingerprint": as_text(F.col(f"_{name}")) for name in others}
+    return df.withColumns({"fingerprint": as_text(F.col(f"_{text}")), **prints, **like}).drop(*(f"_{name}" for name in (text, *others)))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import clustering, exact_dedup, fingerprints, language_model, line_dedup, minhash, packing, secrets, sentence_pieces, simhash, token_store, toxicity
+from quarry.llm import clustering, exact_dedup, language_model, line_dedup, minhash, packing, secrets, sentence_pieces, simhash, token_store, toxicity
 from quarry.session import new_run_folder
 from quarry.sources.tables import read_table
 
@@ -16,12 +16,6 @@ def fold(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % parts
 
 
-def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of every text and of an edit of it, with how alike text, edit and next text are."""
-    found = fingerprints.compare_with_edits(read_table(spark, tables_dir, "documents"))
-    return found.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint", "near_edited", "near_next")
-
-
 def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every text holds secrets: counts of the known forms, and all spans."""
     docs = read_table(spark, tables_dir, "documents")
