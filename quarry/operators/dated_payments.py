@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.formatting import utc_day
+from quarry.functions.money import mean_of
 
 TOTAL_TYPE = "decimal(28,2)"
 
@@ -46,3 +49,39 @@ def payer_retention_cohorts(daily: DataFrame) -> DataFrame:
         "payers",
         "total_amount",
     )
+
+
+def place_daily_totals(users: DataFrame, payments: DataFrame) -> DataFrame:
+    """``is_city``, ``place``, ``day``, ``orders``, ``amounts`` and ``total``: what the joined rows of users and
+    payments add up to for each city and each country on each day of payment.
+
+    Payments are reduced to one row for each payer and day before the join. Users rows that repeat multiply.
+    """
+    places = F.array(*[F.struct(F.lit(name == "city").alias("is_city"), F.col(name).alias("place")) for name in ("city", "country")])
+    joined = users.select("cpf", F.inline(places)).where("place IS NOT NULL").join(payer_daily_amounts(payments), "cpf")
+    return joined.groupBy("is_city", "place", "day").agg(
+        F.sum("orders").alias("orders"), F.sum("amounts").alias("amounts"), F.sum(F.col("total_amount").cast("decimal(38,2)")).alias("total")
+    )
+
+
+def running_totals(added: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """From totals by ``day``, those of all days up to each date ``ds`` from ``first`` to ``last``."""
+    place = Window.partitionBy("is_city", "place").orderBy("ds")
+    daily = added.withColumn("ds", F.greatest("day", F.lit(first))).groupBy("is_city", "place", "ds").agg(*[F.sum(c).alias(c) for c in ("orders", "amounts", "total")])
+    until = F.coalesce(F.date_sub(F.lead("ds").over(place), 1), F.lit(last))
+    running = daily.select("is_city", "place", *[F.sum(c).over(place).alias(c) for c in ("orders", "amounts", "total")], "ds", until.alias("until"))
+    # A date without payments of a place repeats its totals of the date before.
+    return running.withColumn("ds", F.explode(F.sequence("ds", "until"))).drop("until").withColumn("total", F.col("total").cast("decimal(38,2)"))
+
+
+def dated_summary(totals: DataFrame) -> DataFrame:
+    """``ds``, ``city``, ``total_orders``, ``country`` and ``avg_order_amount``: per date, the orders of each city
+    beside the mean amount of the country of the same name; either stands alone without the other."""
+    of = lambda is_city, value: F.max(F.when(F.col("is_city") == is_city, value))
+    merged = totals.groupBy("ds", "place").agg(
+        of(True, F.col("place")).alias("city"),
+        of(True, F.col("orders")).alias("total_orders"),
+        of(False, F.col("place")).alias("country"),
+        of(False, mean_of(F.col("total"), F.col("amounts"))).alias("avg_order_amount"),
+    )
+    return merged.drop("place")

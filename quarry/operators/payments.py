@@ -22,6 +22,7 @@ USER_COLUMNS = ["cpf", "city", "country", "first_name", "last_name", "date_birth
 PAYMENT_COLUMNS = ["cpf", "order_id", "amount", "status"]
 JOINED_COLUMNS = USER_COLUMNS + ["order_id", "amount", "status"]
 SUMMARY_COLUMNS = ["city", "total_orders", "country", "avg_order_amount"]
+SUMMARY_SCHEMA = "city string, total_orders long, country string, avg_order_amount double"
 # Columns the summary needs in the joined export, matched case-sensitively.
 REQUIRED_ANALYSIS_COLUMNS = ["city", "country", "amount", "order_id"]
 

@@ -2,6 +2,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators import dated_payments as ops
 from quarry.operators import market as mk
@@ -9,7 +10,7 @@ from quarry.operators.replication import update_versions
 from quarry.plans import dated_payments as dp
 from tests.compare import assert_matches_sql
 
-CASES = [(dp.payer_daily_amounts, dp.PAYER_DAILY_AMOUNTS_SQL), (dp.payer_retention_cohorts, dp.PAYER_RETENTION_COHORTS_SQL)]
+CASES = [(dp.payer_daily_amounts, dp.PAYER_DAILY_AMOUNTS_SQL), (dp.payer_retention_cohorts, dp.PAYER_RETENTION_COHORTS_SQL), (dp.dated_summary_history, dp.DATED_SUMMARY_HISTORY_SQL)]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
@@ -54,3 +55,32 @@ def test_versions_record_changes_and_removals_once(spark):
     expected = {("same", None, None, None), ("changed", 1, first, run), ("changed", 5, run, None), ("gone", 2, None, run), ("gone", 1, None, first), ("new", 3, run, None)}
     assert set(map(tuple, after.collect())) == expected and after.count() == 6
     assert set(map(tuple, update_versions(after, source, dt.date(2025, 8, 1)).collect())) == expected
+
+
+def test_summary_history_by_hand_and_date_by_date(spark, tmp_path):
+    day = lambda d: dt.date(2025, 1, d)
+    at = lambda d, hour=23: dt.datetime(2025, 1, d, hour, 59, tzinfo=dt.timezone.utc)
+    users = spark.createDataFrame([("a", "Rome", "Italy"), ("a", "Rome", None), ("b", "Singapore", "Singapore"), ("c", None, "Italy")], "cpf string, city string, country string")
+    rows = [
+        (1, "a", 10, Decimal("2.00"), at(2)),
+        (1, "a", 10, Decimal("2.00"), at(2)),
+        (2, "b", None, None, at(3, 0)),
+        (3, "c", 12, Decimal("5.00"), at(14)),
+        (4, "b", 13, Decimal("1.50"), at(15)),
+        (5, "b", 14, Decimal("9.00"), None),
+        (6, None, 15, Decimal("9.00"), at(2)),
+    ]
+    payments = spark.createDataFrame(rows, "payment_id long, cpf string, order_id long, amount decimal(18,2), paid_at timestamp")
+    run = lambda root, first, last, paid=payments: {tuple(r) for r in dp.update_summary_history(users, paid, str(tmp_path / root), day(first), day(last), late_days=3).collect()}
+    whole = run("whole", 1, 16)
+    early = {("Rome", 2, None, None), (None, None, "Italy", 2.0)}
+    singapore = {("Singapore", 0, "Singapore", None)}
+    later = {("Rome", 2, None, None), (None, None, "Italy", 3.5)}
+    want = {2: early, **{d: early | singapore for d in range(3, 14)}, 14: later | singapore, **{d: later | {("Singapore", 1, "Singapore", 1.5)} for d in (15, 16)}}
+    assert whole == {(day(d), *row) for d, rows in want.items() for row in rows}
+    for first, last in ((1, 1), (2, 8), (9, 9), (10, 13), (14, 14), (15, 16)):
+        stepwise = run("steps", first, last)
+    assert stepwise == whole
+    # Rerunning a date changes nothing; and old payments are not read again for a new date.
+    assert run("steps", 9, 9) == whole
+    assert run("steps", 16, 16, payments.where(F.col("paid_at") > F.lit(at(12)))) == whole
