@@ -15,6 +15,7 @@ from quarry.operators import price_payloads as pp
 from quarry.operators import roster as ro
 from quarry.session import new_run_folder
 from quarry.sources.files import write_text_lines
+from quarry.sources.http import fetch_and_land
 from quarry.sources.tables import read_table
 
 # Declared schema of a landed payload record.
@@ -337,6 +338,28 @@ def write_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_text_lines(rows, f"{new_run_folder(spark, 'write_report_lines')}/lines", "message")
 
 
+def fetch_services(price_requests: DataFrame, roster_requests: DataFrame, root: str, **fetching) -> DataFrame:
+    """The daily fetch of both services: land every response below ``root``, then run the price snapshot
+    and roster jobs on what has landed.
+
+    A price request is tried up to two more times when no JSON arrives; a roster request has a fallback
+    instead. Returns one row per landed response: ``service``, ``payload_id``, ``status``, ``body``, ``error``
+    and ``results``, the number of snapshots or greeting lines that it led to.
+    """
+    is_json = complete_json(F.col("body")).isNotNull()
+    prices = fetch_and_land(price_requests, f"{root}/landed/prices", is_json, retries=2, **fetching)
+    rosters = fetch_and_land(roster_requests, f"{root}/landed/roster", F.lit(True), **fetching)
+    found = []
+    for service, landed, results in (
+        ("prices", prices, run_price_snapshots(prices, f"{root}/prices")),
+        ("roster", rosters, run_roster_messages(rosters, f"{root}/roster")),
+    ):
+        counts = results.groupBy("payload_id").agg(F.count("*").alias("results"))
+        columns = (F.lit(service).alias("service"), "payload_id", "status", "body", "error", F.coalesce("results", F.lit(0)).alias("results"))
+        found.append(landed.join(counts, "payload_id", "left").select(*columns))
+    return found[0].union(found[1])
+
+
 def roster_count_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed rosters whose declared count differs from their list length."""
     return ro.roster_count_mismatch(ro.parse_roster(_rosters(spark, tables_dir)))

@@ -8,7 +8,10 @@ import urllib.parse
 import urllib.request
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quarry.sources.files import try_read
 
 RESPONSE_SCHEMA = "payload_id BIGINT, fetched_at TIMESTAMP, status INT, body STRING, error STRING"
 
@@ -72,3 +75,29 @@ def fetch_json_payloads(
 
     return requests.repartition(n).mapInPandas(fetch, RESPONSE_SCHEMA)
 
+
+def landed_responses(store: DataFrame) -> DataFrame:
+    """One response for each request of a store, that of its last attempt."""
+    last = F.max_by(F.struct("fetched_at", "status", "body", "error"), "attempt").alias("last")
+    return store.groupBy("payload_id").agg(last, F.max("attempt").alias("attempts")).select("payload_id", "last.*", "attempts")
+
+
+def fetch_and_land(requests: DataFrame, folder: str, good: Column, retries: int = 0, **fetching) -> DataFrame:
+    """Fetch every request and land its response in the store at ``folder``; return :func:`landed_responses`.
+
+    Each round of attempts is stored before anything is read from it. Requests whose response isn't
+    ``good`` (a condition on its columns) are tried up to ``retries`` more times. The store itself
+    tells what is left to do, so a run that failed goes on where it stopped, and a rerun of answered
+    requests fetches nothing. Other arguments go to :func:`fetch_json_payloads`.
+    """
+    spark = requests.sparkSession
+    for attempt in range(1, retries + 2):
+        store = try_read(spark, folder)
+        left = requests
+        if store:
+            settled = landed_responses(store).where(F.coalesce(good, F.lit(False)) | (F.col("attempts") >= attempt))
+            left = requests.join(settled.select(F.col("payload_id").alias("request_id")), "request_id", "left_anti")
+        if left.isEmpty():
+            continue
+        fetch_json_payloads(left, **fetching).withColumn("attempt", F.lit(attempt)).write.mode("append").parquet(folder)
+    return landed_responses(try_read(spark, folder) or spark.createDataFrame([], f"{RESPONSE_SCHEMA}, attempt INT")).drop("attempts")
