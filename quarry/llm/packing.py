@@ -118,7 +118,9 @@ def pack(
     plans = _balance(dealt, shares)
     stream = plans.select("part", F.lit(0).cast("long").alias("order"), F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("string").alias("text"), "source", "share", "credit")
     stream = stream.unionByName(dealt.select("part", F.xxhash64("doc_id").alias("order"), "doc_id", "text", "source"), allowMissingColumns=True)
-    in_parts = stream.repartitionById(count, F.col("part")).sortWithinPartitions("part", F.col("share").isNull(), "order", "doc_id", "text", "source")
+    # A task takes many parts one after the other where there are more parts than Spark can well track tasks.
+    tasks = min(count, 20_000)
+    in_parts = stream.repartitionById(tasks, F.pmod("part", F.lit(tasks))).sortWithinPartitions("part", F.col("share").isNull(), "order", "doc_id", "text", "source")
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, kind = encoder(model).encode, encoder(model).kind
