@@ -2,7 +2,8 @@
 
 Each stage takes what the one before it kept, stored as Parquet, and returns the documents it keeps;
 the last returns the pieces of the packed sequences. Documents are kept or rejected row by row, by a
-key that they get when they are first stored, since ids may be missing or repeated.
+key that they get when they are first stored, since ids may be missing or repeated. Null texts are empty
+ones, long texts are read whole, no documents give no rows, and other columns are passed on as they are.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from quarry.session import new_run_folder
 from quarry.sources.tables import read_table
 
 
-ROW = "row_key"
+# A reserved name: the first stage drops a column of this name that the documents bring along.
+ROW = "_corpus_row_key"
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
@@ -38,7 +40,7 @@ def by_row(docs: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, with its language's threshold, finds clean."""
-    docs = with_row_keys(docs)
+    docs = with_row_keys(docs.drop(ROW))
     model = toxicity.train(docs, learnt_labels(read_table(spark, sf_dir, "labels")))
     return without(docs, toxicity.toxicity(by_row(docs), model).where("toxic"), ROW)
 
