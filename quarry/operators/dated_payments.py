@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,3 +87,36 @@ def dated_summary(totals: DataFrame) -> DataFrame:
         of(False, mean_of(F.col("total"), F.col("amounts"))).alias("avg_order_amount"),
     )
     return merged.drop("place")
+
+
+def by_group(df: DataFrame, keys: list[str], function, schema: str) -> DataFrame:
+    """Apply a user's function from pandas frame to pandas frame to each group of rows with equal ``keys``.
+
+    A group is held whole by one task, so it must fit in a worker's memory: aggregate large groups
+    first. No rows give no groups; null keys form a group like any other.
+    """
+    return df.groupBy(*keys).applyInPandas(function, schema)
+
+
+def recent_mean(history: pd.Series, horizon: int) -> np.ndarray:
+    """The same value for every day ahead: half the mean of the last week, half that of the last four."""
+    return np.full(horizon, (history[-7:].mean() + history[-28:].mean()) / 2)
+
+
+def forecast_orders(totals: DataFrame, run_date: dt.date, horizon: int = 14, forecast=recent_mean) -> DataFrame:
+    """``city``, ``day`` and ``forecast``: the orders expected in each city from ``run_date`` on.
+
+    ``totals`` comes from :func:`place_daily_totals`; days from ``run_date`` on are left out.
+    ``forecast(history, horizon)`` is called once for each city that had orders, with its orders for every
+    day since the first, zeros included. A task holds one number for each day of a city, never its payments.
+    """
+
+    def of_city(rows: pd.DataFrame) -> pd.DataFrame:
+        ahead = pd.date_range(run_date, periods=horizon)
+        orders = rows.set_index(pd.to_datetime(rows["day"]))["orders"]
+        history = orders.reindex(pd.date_range(orders.index.min(), ahead[0], inclusive="left"), fill_value=0)
+        expected = np.maximum(np.asarray(forecast(history, horizon), float), 0)
+        return pd.DataFrame({"city": rows["place"].iloc[0], "day": ahead.date, "forecast": expected})
+
+    past = totals.where(F.col("is_city") & (F.col("orders") > 0) & (F.col("day") < F.lit(run_date)))
+    return by_group(past.select("place", "day", "orders"), ["place"], of_city, "city string, day date, forecast double")

@@ -82,3 +82,10 @@ def dated_summary_history(spark: SparkSession, tables_dir: str, first: dt.date =
     """The daily users-payments summary as it stood on each date, kept below ``root`` or a new folder."""
     users, payments = (read_table(spark, tables_dir, name) for name in ("users", "dated_payments"))
     return update_summary_history(users, payments, root or new_run_folder(spark, "dated_summary_history"), first, last)
+
+
+def city_order_forecast(spark: SparkSession, tables_dir: str, ds: dt.date = dt.date(2025, 6, 17), horizon: int = 14, forecast=ops.recent_mean) -> DataFrame:
+    """The orders expected in each city for the days from ``ds`` on, by a replaceable forecasting function."""
+    users, payments = (read_table(spark, tables_dir, name) for name in ("users", "dated_payments"))
+    before = payments.where(F.col("paid_at") < F.lit(dt.datetime.combine(ds, dt.time(), dt.timezone.utc)))
+    return ops.forecast_orders(ops.place_daily_totals(users, before), ds, horizon, forecast)

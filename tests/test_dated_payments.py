@@ -84,3 +84,27 @@ def test_summary_history_by_hand_and_date_by_date(spark, tmp_path):
     # Rerunning a date changes nothing; and old payments are not read again for a new date.
     assert run("steps", 9, 9) == whole
     assert run("steps", 16, 16, payments.where(F.col("paid_at") > F.lit(at(12)))) == whole
+
+
+def test_forecasts_see_each_citys_past_only(spark):
+    day = lambda d: dt.date(2025, 1, d)
+    rows = [(True, "Rome", day(1), 4), (True, "Rome", day(3), 2), (True, "Rome", day(5), 99), (True, "Oslo", day(4), 1), (True, "Bonn", day(2), 0), (True, "Kyiv", day(6), 5), (False, "Rome", day(1), 7)]
+    totals = spark.createDataFrame(rows, "is_city boolean, place string, day date, orders long")
+    # Made up for the test: the whole history as one number, then a value below zero.
+    digits = lambda history, horizon: [int("".join(str(int(n)) for n in history)), -1.0][:horizon]
+    got = {tuple(r) for r in ops.forecast_orders(totals, day(5), 2, digits).collect()}
+    assert got == {("Rome", day(5), 4020.0), ("Rome", day(6), 0.0), ("Oslo", day(5), 1.0), ("Oslo", day(6), 0.0)}
+    assert {r.forecast for r in ops.forecast_orders(totals, day(5), 2).where("city = 'Rome'").collect()} == {1.5}
+
+
+def test_forecasts_beat_last_weeks_mean(spark, tables_dir, duck):
+    run = dt.date(2025, 6, 17)
+    actual = """SELECT u.city, CAST(timezone('UTC', paid_at) AS DATE) AS day, count(*) AS n FROM users u
+                JOIN (SELECT DISTINCT * FROM dated_payments) p ON u.cpf = p.cpf WHERE city IS NOT NULL AND order_id IS NOT NULL AND paid_at IS NOT NULL GROUP BY ALL"""
+    orders = {(city, day): n for city, day, n in duck.execute(actual).fetchall()}
+    rows = dp.city_order_forecast(spark, tables_dir).collect()
+    cities = {city for city, day in orders if day < run}
+    assert {(r.city, r.day) for r in rows} == {(c, run + dt.timedelta(n)) for c in cities for n in range(14)} and len(rows) == 14 * len(cities)
+    week = {c: sum(orders.get((c, run - dt.timedelta(n)), 0) for n in range(1, 8)) / 7 for c in cities}
+    error = lambda guess: sum((guess(r) - orders.get((r.city, r.day), 0)) ** 2 for r in rows)
+    assert error(lambda r: r.forecast) <= error(lambda r: week[r.city])
