@@ -16,7 +16,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.money import amount_or_null, exact_sum, is_present, mean_of, present_count, rest_or_null, total_amount, total_of
+from quarry.functions.money import EXACT_TYPE, amount_or_null, exact_sum, is_present, mean_of, present_count, rest_or_null, total_amount, total_of
 
 USER_COLUMNS = ["cpf", "city", "country", "first_name", "last_name", "date_birth"]
 PAYMENT_COLUMNS = ["cpf", "order_id", "amount", "status"]
@@ -163,6 +163,26 @@ def summarize(totals: DataFrame) -> DataFrame:
     )
 
 
+def place_totals(totals: DataFrame) -> DataFrame:
+    """:func:`joined_totals` per city and per country: one row for each ``place``, with ``is_city``."""
+    places = F.array(*[F.struct(F.lit(name == "city").alias("is_city"), F.col(name).alias("place")) for name in ("city", "country")])
+    return add_place_totals(totals.select("*", F.inline(places)).where("place IS NOT NULL"))
+
+
+def add_place_totals(places: DataFrame) -> DataFrame:
+    """The sums of the totals of each place, which can be added up again."""
+    sums = {"order_rows": "long", "amount_total": EXACT_TYPE, "amount_rest": "double", "amount_rows": "long"}
+    return places.groupBy("is_city", "place").agg(*[F.sum(c).cast(kind).alias(c) for c, kind in sums.items()])
+
+
+def summarize_places(places: DataFrame) -> DataFrame:
+    """The published summary, as :func:`summarize` gives it, from :func:`place_totals`."""
+    mean = mean_of(total_of(F.col("amount_total"), F.col("amount_rest")), F.col("amount_rows"))
+    of = lambda is_city, value: F.max(F.when(F.col("is_city") == is_city, value))
+    columns = zip(SUMMARY_COLUMNS, (of(True, F.col("place")), of(True, F.col("order_rows")), of(False, F.col("place")), of(False, mean)))
+    return places.groupBy("place").agg(*[value.alias(name) for name, value in columns]).select(*SUMMARY_COLUMNS)
+
+
 def city_measures(totals: DataFrame) -> DataFrame:
     """Order count and mean amount per city, keyed by the shared ``city`` column.
 
