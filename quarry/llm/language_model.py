@@ -14,7 +14,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +28,9 @@ from quarry.session import new_run_folder
 END = b" "
 STATE, CLASSES, WORDS, ENDINGS = 24, 32, 32, 64
 WINDOW = 24
-# Documents that a task holds at a time, to read those of like length side by side.
-POOL = 4096
+# Documents, and words of documents, that a task holds at most before it reads those of like length
+# side by side; a longer text is held alone.
+POOL, POOL_WORDS = 4096, 1 << 21
 # Training reads a longer text in stretches of this many words, so that no text holds up the others.
 STRETCH = 480
 # A word that makes up this share of the training tokens or more is known to every task; there are
@@ -114,16 +115,22 @@ class Lexicon:
         return at, group, inner
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+def _sigmoid(x: np.ndarray) -> None:
+    """In place."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x += 1
+    x *= 0.5
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    """In place, for each row."""
-    x -= x.max(1, keepdims=True)
+def _exponentials(x: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """In place: each number's exponential, from limits that no sum overflows. Returns the natural
+    log of the share that the chosen number has in each row, and each row's sum."""
+    np.clip(x, -80, 80, out=x)
+    logs = x[np.arange(len(x)), chosen]
     np.exp(x, out=x)
-    x /= x.sum(1, keepdims=True)
-    return x
+    sums = x @ np.ones(x.shape[1], x.dtype)
+    return logs - np.log(sums), sums
 
 
 class GatedModel:
@@ -149,34 +156,32 @@ class GatedModel:
         blank = [np.zeros((STATE, CLASSES + ENDINGS)), np.log(mass / mass.sum()), np.zeros((CLASSES, STATE, WORDS)), word_bias]
         return cls([w.astype(np.float32) for w in (inputs, gates, *blank)])
 
-    def step(self, state: np.ndarray, given: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The next state, and what the way back needs."""
-        gates = self.weights[1]
-        both = _sigmoid(given[:, : 2 * STATE] + state @ gates[:, : 2 * STATE])
-        update, reset = both[:, :STATE], both[:, STATE:]
-        new = np.tanh(given[:, 2 * STATE :] + (reset * state) @ gates[:, 2 * STATE :])
-        return state + update * (new - state), update, reset, new
-
-    def window(self, state: np.ndarray, symbols: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list]:
+    def window(self, state: np.ndarray, symbols: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, tuple]:
         """Read some words of many documents, which end from the last document to the first. Returns
-        the states before each word, the state after the window, and the steps for the way back."""
-        before, steps = [], []
+        the states before each word, the state after the window, and what the way back needs."""
+        gates, given = self.weights[1], self.weights[0][np.concatenate(symbols)]
+        before, edge = np.empty((len(given), STATE), given.dtype), 0
         for column in symbols:
-            own = state[: len(column)]
-            before.append(own)
-            after, *kept = self.step(own, self.weights[0][column])
-            steps.append((own, *kept))
-            state = after
-        return np.concatenate(before), state, steps
+            here, own = slice(edge, edge + len(column)), state[: len(column)]
+            before[here] = own
+            both, new = given[here, : 2 * STATE], given[here, 2 * STATE :]
+            both += own @ gates[:, : 2 * STATE]
+            _sigmoid(both)
+            new += (both[:, STATE:] * own) @ gates[:, 2 * STATE :]
+            np.tanh(new, out=new)
+            state, edge = own + both[:, :STATE] * (new - own), edge + len(column)
+        return before, state, (before, given)
 
     def log_probabilities(self, states: np.ndarray, group: np.ndarray, inner: np.ndarray, grads: list | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural logs for each word's class and, for a frequent word, the word within it; with
         ``grads``, also adds the weights' gradients there and returns that of the states."""
         _, _, classes, class_bias, words, word_bias = self.weights
-        rows, chances = np.arange(len(group)), _softmax(states @ classes + class_bias)
-        logs, back = np.log(chances[rows, group] + 1e-30), None
+        chances, back = states @ classes, None
+        chances += class_bias
+        logs, sums = _exponentials(chances, group)
         if grads is not None:
-            chances[rows, group] -= 1
+            chances *= (1 / sums)[:, None]
+            chances[np.arange(len(group)), group] -= 1
             grads[2] += states.T @ chances
             grads[3] += chances.sum(0)
             back = chances @ classes.T
@@ -184,14 +189,15 @@ class GatedModel:
         order = np.argsort(group, kind="stable")
         edges = np.searchsorted(group[order], np.arange(CLASSES + 1)).tolist()
         order = order[: edges[-1]]
-        own, number, rows, parts = states[order], inner[order], rows[: edges[-1]], list(zip(range(CLASSES), edges, edges[1:]))
+        own, number, parts = states[order], inner[order], list(zip(range(CLASSES), edges, edges[1:]))
         within = word_bias[group[order]]
         for c, a, b in parts:
             within[a:b] += own[a:b] @ words[c]
-        chances = _softmax(within)
-        logs[order] += np.log(chances[rows, number] + 1e-30)
+        more, sums = _exponentials(within, number)
+        logs[order] += more
         if grads is not None:
-            chances[rows, number] -= 1
+            chances = within * (1 / sums)[:, None]
+            chances[np.arange(len(order)), number] -= 1
             more = np.empty_like(own)
             for c, a, b in parts:
                 grads[4][c] += own[a:b].T @ chances[a:b]
@@ -200,23 +206,33 @@ class GatedModel:
             back[order] += more
         return logs, back
 
-    def backward(self, steps: list, back: np.ndarray, symbols: list[np.ndarray], grads: list) -> None:
+    def backward(self, steps: tuple, back: np.ndarray, symbols: list[np.ndarray], grads: list) -> None:
         """Truncated backpropagation: through the steps of one window."""
-        gates, later, edge = self.weights[1], np.zeros((0, STATE), np.float32), len(back)
-        gated = np.empty((len(back), 3 * STATE), np.float32)
-        for own, update, reset, new in reversed(steps):
+        before, given = steps
+        update, reset, new = (given[:, i : i + STATE] for i in range(0, 3 * STATE, STATE))
+        to_gates, to_new = np.ascontiguousarray(self.weights[1][:, : 2 * STATE].T), np.ascontiguousarray(self.weights[1][:, 2 * STATE :].T)
+        stay, reset_state = 1 - update, reset * before
+        slopes = (new - before) * update * stay, reset_state * (1 - reset), update * (1 - new * new)
+        gated, later, edge = np.empty_like(given), np.zeros((0, STATE), given.dtype), len(back)
+        for column in reversed(symbols):
+            here = slice(edge - len(column), edge)
             # ``later`` is the gradient of the state after this step, for documents that go on.
-            after = np.zeros_like(own)
+            after = np.zeros((len(column), STATE), given.dtype)
             after[: len(later)] = later
-            to_new = after * update * (1 - new * new)
-            through = to_new @ gates[:, 2 * STATE :].T
-            to_update, to_reset = after * (new - own) * update * (1 - update), through * own * reset * (1 - reset)
-            part = gated[edge - len(own) : edge]
-            part[:, :STATE], part[:, STATE : 2 * STATE], part[:, 2 * STATE :] = to_update, to_reset, to_new
-            later = after * (1 - update) + through * reset + part[:, : 2 * STATE] @ gates[:, : 2 * STATE].T + back[edge - len(own) : edge]
-            edge -= len(own)
-        grads[1][:, : 2 * STATE] += np.concatenate([own for own, *_ in steps]).T @ gated[:, : 2 * STATE]
-        grads[1][:, 2 * STATE :] += np.concatenate([reset * own for own, _, reset, _ in steps]).T @ gated[:, 2 * STATE :]
+            part = gated[here]
+            np.multiply(after, slopes[0][here], out=part[:, :STATE])
+            np.multiply(after, slopes[2][here], out=part[:, 2 * STATE :])
+            through = part[:, 2 * STATE :] @ to_new
+            np.multiply(through, slopes[1][here], out=part[:, STATE : 2 * STATE])
+            later = part[:, : 2 * STATE] @ to_gates
+            later += back[here]
+            after *= stay[here]
+            later += after
+            through *= reset[here]
+            later += through
+            edge -= len(column)
+        grads[1][:, : 2 * STATE] += before.T @ gated[:, : 2 * STATE]
+        grads[1][:, 2 * STATE :] += reset_state.T @ gated[:, 2 * STATE :]
         ids = np.concatenate(symbols)
         order = np.argsort(ids, kind="stable")
         firsts = np.flatnonzero(np.append(True, np.diff(ids[order]) != 0))
@@ -331,12 +347,15 @@ def train(docs: DataFrame, lexicon: Lexicon, rate: float = 0.01, side_by_side: i
     return model
 
 
-def score_documents(model: GatedModel, documents: list) -> np.ndarray:
+def score_documents(model: GatedModel, documents: list, side_by_side: int = 512) -> np.ndarray:
     """The natural log of each document's probability, its state carried from window to window."""
-    scores, state = np.zeros(len(documents)), np.zeros((len(documents), STATE), np.float32)
-    for which, symbols, group, inner in _windows(documents):
-        before, state, _ = model.window(state, symbols)
-        scores += np.bincount(which, model.log_probabilities(before, group, inner)[0], len(documents))
+    scores, order = np.zeros(len(documents)), sorted(range(len(documents)), key=lambda i: -len(documents[i][0]))
+    for some in (order[i : i + side_by_side] for i in range(0, len(order), side_by_side)):
+        sums, state = np.zeros(len(some)), np.zeros((len(some), STATE), np.float32)
+        for which, symbols, group, inner in _windows([documents[i] for i in some]):
+            before, state, _ = model.window(state, symbols)
+            sums += np.bincount(which, model.log_probabilities(before, group, inner)[0], len(some))
+        scores[some] = sums
     return scores
 
 
@@ -358,50 +377,62 @@ def language_scores(docs: DataFrame, training: DataFrame, side_by_side: int = 25
     total = math.log10(lexicon.tokens + 0.1 * (lexicon.types + 1))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each document and one for each of its words that has to be looked up. A
-        document's own row has a key that no word can have: it begins with a space."""
-        row = TaskContext.get().partitionId() << 36
+        """A row for each document and one for each of its words that has to be looked up. Only a
+        document's own row has scores; its key begins with a space, as no word does."""
         held: list[tuple] = []
 
         def rows() -> pa.RecordBatch:
-            logs = score_documents(model, [h[-1] for h in held]) / math.log(10)
-            keys, ids, owners, times, norms, known, base, score = ([] for _ in range(8))
-            for (doc_id, owner, here, rare, by_counts, by_share, _), log in zip(held, logs.tolist()):
-                keys += [b" %d" % owner, *rare]
-                ids += [doc_id] * (1 + len(rare))
-                owners += [owner] * (1 + len(rare))
-                times += [here, *rare.values()]
-                norms += [0.0, *(lexicon.norms[ending(w)] for w in rare)]
-                known += [True] + [False] * len(rare)
-                base += [by_counts] + [0.0] * len(rare)
-                score += [log + by_share] + [0.0] * len(rare)
-            kinds = (pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.bool_(), pa.float64(), pa.float64())
-            names = ["word", "doc_id", "owner", "times", "norm", "own", "base", "score"]
-            return pa.record_batch([pa.array(c, k) for c, k in zip((keys, ids, owners, times, norms, known, base, score), kinds)], names=names)
-
+            ids, row, here, rare, norms, by_counts, by_share, documents = zip(*held)
+            logs = score_documents(model, documents) / math.log(10) + by_share
+            own, more = np.arange(len(held)), [len(r) for r in rare]
+            owner = np.concatenate([own, np.repeat(own, more)])
+            lacks = np.arange(len(owner)) >= len(own)
+            columns = {
+                "word": pa.array([*(b" %d" % r for r in row), *chain.from_iterable(rare)], pa.binary()),
+                "doc_id": pa.array(ids, pa.int64()).take(pa.array(owner)),
+                "row": pa.array(np.array(row)[owner]),
+                "times": pa.array([*here, *chain.from_iterable(r.values() for r in rare)], pa.int64()),
+                "norm": pa.array(np.concatenate([np.zeros(len(own)), *norms])),
+                "base": pa.array(np.array(by_counts)[owner], mask=lacks),
+                "score": pa.array(logs[owner], mask=lacks),
+            }
+            return pa.record_batch(list(columns.values()), names=list(columns))
+
+        size = 0
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            for doc_id, row, text in zip(batch.column("doc_id").to_pylist(), batch.column("row").to_pylist(), batch.column("text")):
                 words = words_of(text.as_py())
+                if held and (len(held) == POOL or size + len(words) > POOL_WORDS):
+                    yield rows()
+                    held, size = [], 0
                 at, group, inner = lexicon.look_up(words)
-                here, rare = at[at >= 0], Counter(words[i] for i in np.flatnonzero(at < 0).tolist())
+                others = np.flatnonzero(at < 0)
+                unknown, here = [words[i] for i in others.tolist()], at[at >= 0]
+                # Both keep the order in which the words first occur.
+                rare, endings = Counter(unknown), dict(zip(unknown, (group[others] - CLASSES).tolist()))
                 sums = float(lexicon.base[here].sum()), float(lexicon.fixed[here].sum())
-                held.append((doc_id, row, len(here), rare, *sums, (group.astype(np.int16), inner.astype(np.int16))))
-                row += 1
-                if len(held) == POOL:
-                    yield rows()
-                    held.clear()
+                held.append((doc_id, row, len(here), rare, lexicon.norms[list(endings.values())] if rare else [], *sums, (group.astype(np.int16), inner.astype(np.int16))))
+                size += len(words)
         if held:
             yield rows()
 
-    form = "word binary, doc_id long, owner long, times long, norm double, own boolean, base double, score double"
-    found = texts(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(scored, form)
+    # A row's key comes from its content, so a task that runs again gives its words the same one. Equal
+    # rows of a task share a key: their sums are split evenly, and each gets its row back.
+    keyed = texts(docs).select(F.col("doc_id").cast("long"), F.xxhash64("text", F.spark_partition_id()).alias("row"), "text")
+    found = keyed.mapInArrow(scored, "word binary, doc_id long, row long, times long, norm double, base double, score double")
     joined = found.join(counts.where(F.col("n") < lexicon.tokens * SHARE).select("word", "n"), "word", "left")
-    log = F.log10(F.coalesce("n", F.lit(0)) + 0.1)
-    return joined.groupBy("owner").agg(
-        F.first("doc_id").alias("doc_id"),
+    log, own = F.log10(F.coalesce("n", F.lit(0)) + 0.1), F.col("base").isNotNull()
+    sums = joined.groupBy("doc_id", "row").agg(
+        F.count("base").alias("copies"),
         F.sum("times").alias("n_tokens"),
-        F.sum(F.when(F.col("own") | F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("n_known"),
+        F.sum(F.when(own | F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("n_known"),
+        F.sum(F.when(own, F.col("base")).otherwise(F.col("times") * (log - total))).alias("base_score"),
+        F.sum(F.when(own, F.col("score")).otherwise(F.col("times") * (log - F.col("norm")))).alias("score"),
+    )
+    each = sums.select("*", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    return each.select(
+        "doc_id",
+        *[(F.col(c) / F.col("copies")).cast("long").alias(c) for c in ("n_tokens", "n_known")],
         F.lit(lexicon.tokens).cast("long").alias("train_tokens"),
-        F.sum(F.when(F.col("own"), F.col("base")).otherwise(F.col("times") * (log - total))).alias("base_score"),
-        F.sum(F.when(F.col("own"), F.col("score")).otherwise(F.col("times") * (log - F.col("norm")))).alias("score"),
-    ).drop("owner")
+        *[(F.col(c) / F.col("copies")).alias(c) for c in ("base_score", "score")],
+    )
