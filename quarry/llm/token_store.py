@@ -10,11 +10,12 @@ from __future__ import annotations
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.columns import texts
@@ -158,21 +159,35 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     return rows.join(F.broadcast(_bases(shards)), "part").select("doc_id", (F.col("start") + F.col("base")).alias("start"), "n_tokens", "ids_crc32")
 
 
+def _near(keys: np.ndarray, most: int = 64) -> Column:
+    """Whether a shard's range of keys meets one of ``most`` stretches that hold all of the sorted
+    ``keys``, cut at the widest gaps. The scan skips stored blocks by it."""
+    cuts = np.sort(np.argsort(-np.diff(keys.astype(np.float64)), kind="stable")[: most - 1]) + 1
+    stretches = np.split(keys, cuts)
+    return reduce(Column.__or__, [(F.col("first_key") <= int(some[-1])) & (F.col("last_key") >= int(some[0])) for some in stretches])
+
+
 def find_documents(spark: SparkSession, path: str, doc_ids: list[int]) -> DataFrame:
-    """``doc_id`` and ``ids`` of the given documents. Shards whose range of keys holds none of them
-    are not read; in the others each key takes one look at the index."""
+    """``doc_id`` and ``ids`` of the given documents; of rows that repeat an id, all.
+
+    Only blocks of shards near the given keys are read. In a shard each key that its range can hold
+    takes one look at the index, and the document found there is compared by its whole key.
+    """
     wanted = np.array(sorted(set(doc_ids)), np.int64)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                ids, ends = np.frombuffer(row["ids"], f"<u{row['width']}"), np.append(0, np.frombuffer(row["ends"], "<i8"))
-                at = KeyIndex.load(row["index"]).find(wanted)
-                hits = [(int(k), ids[ends[p] : ends[p + 1]].tolist()) for k, p in zip(wanted, at) if p >= 0]
+                here = wanted[np.searchsorted(wanted, row["first_key"]) : np.searchsorted(wanted, row["last_key"], "right")]
+                if not len(here):
+                    continue
+                keys, ids, ends = np.frombuffer(row["keys"], "<i8"), np.frombuffer(row["ids"], f"<u{row['width']}"), np.append(0, np.frombuffer(row["ends"], "<i8"))
+                hits: list[tuple[int, list[int]]] = []
+                for key, at in zip(here.tolist(), KeyIndex.load(row["index"]).find(here).tolist()):
+                    while 0 <= at < len(keys) and keys[at] == key:
+                        hits.append((key, ids[ends[at] : ends[at + 1]].tolist()))
+                        at += 1
                 yield pa.record_batch([pa.array([h[0] for h in hits], pa.int64()), pa.array([h[1] for h in hits], pa.list_(pa.int64()))], names=["doc_id", "ids"])
 
     shards = spark.read.parquet(path)
-    if not len(wanted):
-        return shards.where("false").mapInArrow(found, "doc_id long, ids array<long>")
-    near = shards.where((F.col("first_key") <= int(wanted[-1])) & (F.col("last_key") >= int(wanted[0])))
-    return near.mapInArrow(found, "doc_id long, ids array<long>")
+    return shards.where(_near(wanted) if len(wanted) else F.lit(False)).mapInArrow(found, "doc_id long, ids array<long>")
