@@ -2,7 +2,8 @@
 
 Spark's JSON parsers stop at the end of the first value and ignore what follows it. So a body is
 parsed inside an array whose next element is the body's own hash: that element only reads back
-if the body is one complete JSON value. A body in which an object repeats a key is not valid.
+if the body is one complete JSON value. Where an object repeats a member, the last one
+counts that is an object, array or number where the reader needs one.
 """
 
 from __future__ import annotations
@@ -16,24 +17,23 @@ ROSTER_SCHEMA = "number INT, people ARRAY<STRUCT<craft: STRING, name: STRING>>"
 PERSON_TYPE = "ARRAY<STRUCT<craft: STRING, name: STRING>>"
 
 
-def complete_json(text: Column) -> Column:
-    """``text`` as a VARIANT; NULL unless it is one complete JSON value and nothing else."""
-    mark = F.xxhash64(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
-    return F.when(F.try_variant_get(pair, "$[1]", "bigint") == mark, F.try_variant_get(pair, "$[0]", "variant"))
+def is_json(text: Column) -> Column:
+    """Whether ``text`` is one complete JSON value and nothing else; false for NULL."""
+    mark = F.xxhash64(text).cast("string")
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "ARRAY<STRING>", STRICT_JSON)
+    return F.coalesce(F.get(pair, F.lit(1)) == mark, F.lit(False))
 
 
-def is_object(value: Column) -> Column:
-    """Whether a VARIANT is a JSON object; false for NULL."""
-    return F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
+def is_json_object(text: Column) -> Column:
+    """Whether ``text`` is one complete JSON object and nothing else; false for NULL."""
+    return is_json(text) & text.rlike(r"^\s*\{")
 
 
-def member_number(value: Column, path: str) -> tuple[Column, Column]:
-    """``(ok, number)`` for the member of a VARIANT at ``path``: ``ok`` if it is there and is a
-    number or JSON null, ``number`` as DOUBLE (NULL for JSON null)."""
-    kind = F.schema_of_variant(F.try_variant_get(value, path, "variant"))
-    ok = F.coalesce(kind.rlike("^(VOID|BIGINT|DOUBLE|FLOAT|DECIMAL.*)$"), F.lit(False))
-    return ok, F.when(ok, F.try_variant_get(value, path, "double"))
+def json_number(value: Column) -> tuple[Column, Column]:
+    """``(ok, number)`` for a VARIANT: ``ok`` if it is there and is a number or JSON null, ``number``
+    as DOUBLE (NULL for JSON null)."""
+    ok = F.coalesce(F.schema_of_variant(value).rlike("^(VOID|BIGINT|DOUBLE|FLOAT|DECIMAL.*)$"), F.lit(False))
+    return ok, F.when(ok, F.try_variant_get(value, "$", "double"))
 
 
 def parse_roster_body(body: Column) -> tuple[Column, Column, Column]:
@@ -46,7 +46,7 @@ def parse_roster_body(body: Column) -> tuple[Column, Column, Column]:
     """
     fields = F.from_json(body, ROSTER_SCHEMA, STRICT_JSON)
     parsed = F.coalesce(
-        is_object(complete_json(body))
+        is_json_object(body)
         & fields["number"].isNotNull()
         & fields["people"].isNotNull()
         & F.forall(fields["people"], lambda p: p.isNotNull()),

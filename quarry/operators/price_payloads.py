@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.formatting import iso_timestamp, prices_json, utc_day
 from quarry.functions.money import exact_mean
-from quarry.functions.payloads import complete_json, is_object, member_number
+from quarry.functions.payloads import STRICT_JSON, is_json_object, json_number
 
 # Coin names in the response, the ticker symbols they publish under, and the currency read.
 COIN_SYMBOLS = [("bitcoin", "BTC"), ("ethereum", "ETH")]
@@ -31,12 +31,13 @@ def extract_prices(payloads: DataFrame) -> DataFrame:
     Also keeps ``fetched_at`` and ``status`` for the reports built on top. Bodies are parsed
     where they are read, so only the few columns of the result are shuffled to drop copies.
     """
-    rows = payloads.withColumn("json", complete_json(F.col("body")))
-    (btc_ok, btc), (eth_ok, eth) = (member_number(F.col("json"), f"$.{coin}.{CURRENCY}") for coin, _ in COIN_SYMBOLS)
-    valid = btc_ok & eth_ok
+    members = ", ".join(f"{coin} STRUCT<{CURRENCY}: VARIANT>" for coin, _ in COIN_SYMBOLS)
+    rows = payloads.withColumns({"is_object": is_json_object(F.col("body")), "json": F.from_json("body", members, STRICT_JSON)})
+    (btc_ok, btc), (eth_ok, eth) = (json_number(F.col("json")[coin][CURRENCY]) for coin, _ in COIN_SYMBOLS)
+    valid = F.col("is_object") & btc_ok & eth_ok
     reason = (
         F.when(F.col("body").isNull(), F.lit("no_body"))
-        .when(~is_object(F.col("json")), F.lit("not_json"))
+        .when(~F.col("is_object"), F.lit("not_json"))
         .when(~valid, F.lit("missing_key"))
     )
     extracted = rows.select(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from quarry.functions.payloads import STRICT_JSON, complete_json, is_object
+from quarry.functions.payloads import STRICT_JSON, is_json, is_json_object
 from quarry.operators import price_payloads as pp
 from quarry.operators import roster as ro
 from quarry.session import new_run_folder
@@ -284,7 +284,7 @@ def read_landed_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """
     lines = spark.read.option("recursiveFileLookup", "true").text(folder).where("trim(value) != ''")
     wrong = F.raise_error(F.concat(F.lit("not a JSON object: "), F.left("value", F.lit(200)))).cast("boolean")
-    checked = lines.where(F.when(is_object(complete_json(F.col("value"))), F.lit(True)).otherwise(wrong))
+    checked = lines.where(F.when(is_json_object(F.col("value")), F.lit(True)).otherwise(wrong))
     return checked.select(F.from_json("value", PAYLOAD_SCHEMA, {"mode": "FAILFAST", **STRICT_JSON}).alias("r")).select("r.*")
 
 
@@ -346,8 +346,7 @@ def fetch_services(price_requests: DataFrame, roster_requests: DataFrame, root:
     instead. Returns one row per landed response: ``service``, ``payload_id``, ``status``, ``body``, ``error``
     and ``results``, the number of snapshots or greeting lines that it led to.
     """
-    is_json = complete_json(F.col("body")).isNotNull()
-    prices = fetch_and_land(price_requests, f"{root}/landed/prices", is_json, retries=2, **fetching)
+    prices = fetch_and_land(price_requests, f"{root}/landed/prices", is_json(F.col("body")), retries=2, **fetching)
     rosters = fetch_and_land(roster_requests, f"{root}/landed/roster", F.lit(True), **fetching)
     found = []
     for service, landed, results in (

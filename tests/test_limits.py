@@ -25,13 +25,23 @@ def payloads(spark, bodies):
 
 def test_only_complete_json_objects_hold_prices(spark):
     # Made-up bodies: one good, the others not one JSON object with two objects that hold prices.
-    bodies = [GOOD, GOOD + " trailing", GOOD + GOOD, f"[{GOOD}]", '{"bitcoin":"{\\"usd\\":1}","ethereum":{"usd":2}}', '{"bitcoin":{"usd":"1"},"ethereum":{"usd":2}}', GOOD[:-1], GOOD + ",1] x", '{"bitcoin":{"usd":1},"bitcoin":{"usd":1},"ethereum":{"usd":2}}', None]
+    bodies = [GOOD, GOOD + " trailing", GOOD + GOOD, f"[{GOOD}]", '{"bitcoin":"{\\"usd\\":1}","ethereum":{"usd":2}}', '{"bitcoin":{"usd":"1"},"ethereum":{"usd":2}}', GOOD[:-1], GOOD + ",1] x", GOOD + "],[1", None]
     rows = {r.payload_id: r for r in pp.extract_prices(payloads(spark, bodies)).collect()}
     assert [i for i, r in rows.items() if r.valid] == [0]
     assert (rows[0].btc_usd, rows[0].eth_usd) == (1.5, None)
     assert [rows[i].reason for i in range(1, 10)] == ["not_json", "not_json", "not_json", "missing_key", "missing_key", "not_json", "not_json", "not_json", "no_body"]
 
 
+def test_of_repeated_members_the_last_counts(spark):
+    # Made-up bodies: a member that isn't read is repeated, within another one too; then a price is.
+    extra = '{"note":1,"note":{"a":1,"a":2},' + GOOD[1:]
+    bodies = [extra, '{"bitcoin":{"usd":1},"bitcoin":{"usd":7},"ethereum":{"usd":2}}', '{"bitcoin":{"usd":1},"bitcoin":5,"ethereum":{"usd":2}}', '{"bitcoin":{"usd":1,"usd":"x"},"ethereum":{"usd":2}}']
+    rows = pp.extract_prices(payloads(spark, bodies)).orderBy("payload_id").collect()
+    assert [(r.valid, r.btc_usd, r.eth_usd, r.reason) for r in rows] == [(True, 1.5, None, None), (True, 7.0, 2.0, None), (True, 1.0, 2.0, None), (False, None, None, "missing_key")]
+    roster = '{"note":1,"note":2,"number":1,"people":[{"craft":"A","name":"B"}]}'  # made up
+    assert ro.parse_roster(payloads(spark, [roster])).first().parsed
+
+
 def test_only_complete_rosters_parse(spark):
     good = '{"number":1,"people":[{"craft":"A","name":"B"}]}'  # made up
     rows = {r.payload_id: r.parsed for r in ro.parse_roster(payloads(spark, [good, good + " x", good + good, f"[{good}]"])).collect()}
