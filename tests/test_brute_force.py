@@ -110,6 +110,16 @@ def test_next_day_direction_model_scores_every_day(spark, tables_dir):
     assert scored[scored["split"] == "score"]["label"].isna().all()
 
 
+def test_direction_scores_can_be_read_after_an_observed_query(spark, small_dir):
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    seen = Observation()
+    spark.range(5).observe(seen, F.count("*").alias("rows")).collect()
+    assert seen.get == {"rows": 5}
+    assert all(0 <= r.probability_up <= 1 for r in mp.next_day_direction_model(spark, small_dir).collect())
+
+
 def test_heavy_hitters_bounds(spark, tables_dir):
     pay = up._payments(spark, tables_dir).toPandas()
     pay = pay[pay["cpf"].notna()]
