@@ -14,6 +14,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import chain, repeat
 
 import numpy as np
@@ -28,6 +29,8 @@ from quarry.session import new_run_folder
 END = b" "
 STATE, CLASSES, WORDS, ENDINGS = 24, 32, 32, 64
 WINDOW = 24
+# Rows whose chances are computed at once.
+BLOCK = 1024
 # Documents, and words of documents, that a task holds at most before it reads those of like length
 # side by side; a longer text is held alone.
 POOL, POOL_WORDS = 4096, 1 << 21
@@ -45,8 +48,14 @@ def words_of(text: str) -> list[bytes]:
     return [*text.encode().lower().split(), END]
 
 
+@cache
+def _ending(last: bytes) -> int:
+    return zlib.crc32(last) % ENDINGS
+
+
 def ending(word: bytes) -> int:
-    return zlib.crc32(word[-2:]) % ENDINGS
+    """A number for the word's last two bytes; few enough occur to be remembered."""
+    return _ending(word[-2:])
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -111,7 +120,7 @@ class Lexicon:
             return at, np.array([CLASSES + ending(w) for w in words]), at
         group, inner = self.group[at], np.where(at < 0, -1, self.inner[at])
         others = np.flatnonzero(at < 0)
-        group[others] = [CLASSES + ending(words[i]) for i in others.tolist()]
+        group[others] = np.fromiter(map(_ending, [words[i][-2:] for i in others.tolist()]), np.int64, len(others)) + CLASSES
         return at, group, inner
 
 
@@ -123,14 +132,18 @@ def _sigmoid(x: np.ndarray) -> None:
     x *= 0.5
 
 
-def _exponentials(x: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """In place: each number's exponential, from limits that no sum overflows. Returns the natural
-    log of the share that the chosen number has in each row, and each row's sum."""
+def _choices(x: np.ndarray, chosen: np.ndarray, slopes: bool) -> np.ndarray:
+    """The natural log of the share that the chosen number's exponential has in each row, from limits
+    that no sum overflows. In place, with ``slopes``: the gradient of the log's negative."""
     np.clip(x, -80, 80, out=x)
-    logs = x[np.arange(len(x)), chosen]
+    flat, at = x.reshape(-1), np.arange(0, x.size, x.shape[1]) + chosen
+    logs = flat.take(at)
     np.exp(x, out=x)
     sums = x @ np.ones(x.shape[1], x.dtype)
-    return logs - np.log(sums), sums
+    if slopes:
+        x *= (1 / sums)[:, None]
+        flat[at] -= 1
+    return logs - np.log(sums)
 
 
 class GatedModel:
@@ -156,87 +169,96 @@ class GatedModel:
         blank = [np.zeros((STATE, CLASSES + ENDINGS)), np.log(mass / mass.sum()), np.zeros((CLASSES, STATE, WORDS)), word_bias]
         return cls([w.astype(np.float32) for w in (inputs, gates, *blank)])
 
-    def window(self, state: np.ndarray, symbols: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, tuple]:
+    def window(self, state: np.ndarray, symbols: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list]:
         """Read some words of many documents, which end from the last document to the first. Returns
-        the states before each word, the state after the window, and what the way back needs."""
-        gates, given = self.weights[1], self.weights[0][np.concatenate(symbols)]
-        before, edge = np.empty((len(given), STATE), given.dtype), 0
+        the states before each word, the state after the window, and what the way back needs.
+
+        Within a step, documents are columns: so each gate is one unbroken piece of memory."""
+        inputs, gates, state, steps = self.weights[0], self.weights[1].T, np.ascontiguousarray(state.T), []
         for column in symbols:
-            here, own = slice(edge, edge + len(column)), state[: len(column)]
-            before[here] = own
-            both, new = given[here, : 2 * STATE], given[here, 2 * STATE :]
-            both += own @ gates[:, : 2 * STATE]
+            own = state if len(column) == state.shape[1] else np.ascontiguousarray(state[:, : len(column)])
+            given = np.ascontiguousarray(inputs.take(column, 0).T)
+            both, new = given[: 2 * STATE], given[2 * STATE :]
+            both += gates[: 2 * STATE] @ own
             _sigmoid(both)
-            new += (both[:, STATE:] * own) @ gates[:, 2 * STATE :]
+            new += gates[2 * STATE :] @ (both[STATE:] * own)
             np.tanh(new, out=new)
-            state, edge = own + both[:, :STATE] * (new - own), edge + len(column)
-        return before, state, (before, given)
+            steps.append((own, given))
+            state = new - own
+            state *= both[:STATE]
+            state += own
+        return np.concatenate([own.T for own, _ in steps]), state.T, steps
 
     def log_probabilities(self, states: np.ndarray, group: np.ndarray, inner: np.ndarray, grads: list | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural logs for each word's class and, for a frequent word, the word within it; with
         ``grads``, also adds the weights' gradients there and returns that of the states."""
         _, _, classes, class_bias, words, word_bias = self.weights
-        chances, back = states @ classes, None
-        chances += class_bias
-        logs, sums = _exponentials(chances, group)
-        if grads is not None:
-            chances *= (1 / sums)[:, None]
-            chances[np.arange(len(group)), group] -= 1
-            grads[2] += states.T @ chances
-            grads[3] += chances.sum(0)
-            back = chances @ classes.T
-        # Rows by class: each class has a product of its own, all else happens at once.
+        learns = grads is not None
+        # Rows by class: each class has a product of its own for its words.
         order = np.argsort(group, kind="stable")
-        edges = np.searchsorted(group[order], np.arange(CLASSES + 1)).tolist()
-        order = order[: edges[-1]]
-        own, number, parts = states[order], inner[order], list(zip(range(CLASSES), edges, edges[1:]))
-        within = word_bias[group[order]]
-        for c, a, b in parts:
-            within[a:b] += own[a:b] @ words[c]
-        more, sums = _exponentials(within, number)
-        logs[order] += more
-        if grads is not None:
-            chances = within * (1 / sums)[:, None]
-            chances[np.arange(len(order)), number] -= 1
-            more = np.empty_like(own)
-            for c, a, b in parts:
-                grads[4][c] += own[a:b].T @ chances[a:b]
-                grads[5][c] += chances[a:b].sum(0)
-                more[a:b] = chances[a:b] @ words[c].T
-            back[order] += more
-        return logs, back
-
-    def backward(self, steps: tuple, back: np.ndarray, symbols: list[np.ndarray], grads: list) -> None:
+        states, group = states.take(order, 0), group.take(order)
+        logs, back = np.empty(len(states), states.dtype), np.empty_like(states) if learns else None
+        # Some rows at a time, which stay in the processor's cache.
+        for here in (slice(i, i + BLOCK) for i in range(0, len(states), BLOCK)):
+            chances = states[here] @ classes
+            chances += class_bias
+            logs[here] = _choices(chances, group[here], learns)
+            if learns:
+                grads[2] += states[here].T @ chances
+                grads[3] += chances.sum(0)
+                np.matmul(chances, classes.T, out=back[here])
+        edges = np.searchsorted(group, np.arange(CLASSES + 1)).tolist()
+        parts = [(c, slice(a, b)) for c, a, b in zip(range(CLASSES), edges, edges[1:]) if a < b]
+        within = np.empty((edges[-1], WORDS), states.dtype)
+        for c, here in parts:
+            np.matmul(states[here], words[c], out=within[here])
+            within[here] += word_bias[c]
+        logs[: edges[-1]] += _choices(within, inner.take(order[: edges[-1]]), learns)
+        if learns:
+            for c, here in parts:
+                grads[4][c] += states[here].T @ within[here]
+                grads[5][c] += within[here].sum(0)
+                back[here] += within[here] @ words[c].T
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        return logs.take(place), back.take(place, 0) if learns else None
+
+    def backward(self, steps: list, back: np.ndarray, symbols: list[np.ndarray], grads: list) -> None:
         """Truncated backpropagation: through the steps of one window."""
-        before, given = steps
-        update, reset, new = (given[:, i : i + STATE] for i in range(0, 3 * STATE, STATE))
-        to_gates, to_new = np.ascontiguousarray(self.weights[1][:, : 2 * STATE].T), np.ascontiguousarray(self.weights[1][:, 2 * STATE :].T)
-        stay, reset_state = 1 - update, reset * before
-        slopes = (new - before) * update * stay, reset_state * (1 - reset), update * (1 - new * new)
-        gated, later, edge = np.empty_like(given), np.zeros((0, STATE), given.dtype), len(back)
-        for column in reversed(symbols):
-            here = slice(edge - len(column), edge)
+        gates, edge, later, found = self.weights[1], len(back), np.zeros((STATE, 0), back.dtype), []
+        for own, given in reversed(steps):
+            update, reset, new = given[:STATE], given[STATE : 2 * STATE], given[2 * STATE :]
             # ``later`` is the gradient of the state after this step, for documents that go on.
-            after = np.zeros((len(column), STATE), given.dtype)
-            after[: len(later)] = later
-            part = gated[here]
-            np.multiply(after, slopes[0][here], out=part[:, :STATE])
-            np.multiply(after, slopes[2][here], out=part[:, 2 * STATE :])
-            through = part[:, 2 * STATE :] @ to_new
-            np.multiply(through, slopes[1][here], out=part[:, STATE : 2 * STATE])
-            later = part[:, : 2 * STATE] @ to_gates
-            later += back[here]
-            after *= stay[here]
-            later += after
-            through *= reset[here]
+            after = later
+            if later.shape != own.shape:
+                after = np.zeros_like(own)
+                after[:, : later.shape[1]] = later
+            gated, moved, reset_state = np.empty_like(given), after * update, reset * own
+            stayed = after - moved
+            # Each is the gradient of the gate, times the slope of its curve.
+            to_update, to_reset, to_new = gated[:STATE], gated[STATE : 2 * STATE], gated[2 * STATE :]
+            np.subtract(new, own, out=to_update)
+            to_update *= stayed
+            to_update *= update
+            np.multiply(new, new, out=to_new)
+            np.subtract(1, to_new, out=to_new)
+            to_new *= moved
+            through = gates[:, 2 * STATE :] @ to_new
+            through *= reset
+            np.subtract(1, reset, out=to_reset)
+            to_reset *= through
+            to_reset *= own
+            later = gates[:, : 2 * STATE] @ gated[: 2 * STATE]
+            later += back[edge - own.shape[1] : edge].T
+            later += stayed
             later += through
-            edge -= len(column)
-        grads[1][:, : 2 * STATE] += before.T @ gated[:, : 2 * STATE]
-        grads[1][:, 2 * STATE :] += reset_state.T @ gated[:, 2 * STATE :]
-        ids = np.concatenate(symbols)
-        order = np.argsort(ids, kind="stable")
-        firsts = np.flatnonzero(np.append(True, np.diff(ids[order]) != 0))
-        grads[0][ids[order][firsts]] += np.add.reduceat(gated[order], firsts)
+            edge -= own.shape[1]
+            grads[1][:, : 2 * STATE] += own @ gated[: 2 * STATE].T
+            grads[1][:, 2 * STATE :] += reset_state @ to_new.T
+            found.append(gated)
+        ids, size = np.concatenate(symbols), len(grads[0])
+        for i, part in enumerate(np.concatenate(found[::-1], axis=1)):
+            grads[0][:, i] += np.bincount(ids, part, size)
 
 
 def _windows(documents: list[tuple[np.ndarray, np.ndarray]], size: int = WINDOW) -> Iterator[tuple]:
