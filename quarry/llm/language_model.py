@@ -11,14 +11,13 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
-from itertools import chain, repeat
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,9 +30,9 @@ STATE, CLASSES, WORDS, ENDINGS = 24, 32, 32, 64
 WINDOW = 24
 # Rows whose chances are computed at once.
 BLOCK = 1024
-# Documents, and words of documents, that a task holds at most before it reads those of like length
-# side by side; a longer text is held alone.
-POOL, POOL_WORDS = 4096, 1 << 21
+# Documents, and bytes of their texts, that a task splits into words at once and reads side by side
+# with those of like length; a longer text is held alone.
+POOL, POOL_BYTES = 4096, 1 << 24
 # Training reads a longer text in stretches of this many words, so that no text holds up the others.
 STRETCH = 480
 # A word that makes up this share of the training tokens or more is known to every task; there are
@@ -43,39 +42,44 @@ SHARE = 1 / 200_000
 ROUNDS = (3, 12, 100)
 
 
-def words_of(text: str) -> list[bytes]:
-    """The words between white space, A-Z in lower case, and the end."""
-    return [*text.encode().lower().split(), END]
+def _pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, at most :data:`POOL` of them and :data:`POOL_BYTES` of text at once."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start, before = 0, 0
+        while start < batch.num_rows:
+            fits = int(np.searchsorted(ends, before + POOL_BYTES, "right"))
+            end = min(max(fits, start + 1), start + POOL)
+            yield batch.slice(start, end - start)
+            start, before = end, ends[end - 1]
 
 
-@cache
-def _ending(last: bytes) -> int:
-    return zlib.crc32(last) % ENDINGS
+def numbered_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words of some texts (UTF-8), the number there of each word as the texts are read,
+    and the edges between texts. White space separates words, A-Z are in lower case, and each text
+    ends with the end."""
+    # The space after a text leaves an empty last word, in whose place the end stands.
+    spaced = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(pc.ascii_lower(texts), "", " "))
+    split = pc.ascii_split_whitespace(spaced)
+    words, edges = split.flatten().dictionary_encode(), split.offsets.to_numpy()
+    distinct = words.dictionary.cast(pa.binary())
+    return pc.if_else(pc.equal(distinct, b""), END, distinct), words.indices.to_numpy(), edges - edges[0]
 
 
-def ending(word: bytes) -> int:
-    """A number for the word's last two bytes; few enough occur to be remembered."""
-    return _ending(word[-2:])
+def endings(words: pa.Array) -> np.ndarray:
+    """A number for each word's last two bytes."""
+    last = pc.binary_slice(words, -2).dictionary_encode()
+    return np.array([zlib.crc32(w) % ENDINGS for w in last.dictionary.to_pylist()], np.int64)[last.indices.to_numpy()]
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """``word`` (UTF-8), ``n`` and ``ending`` over all texts, counted in each task before the
-    shuffle; a task lets go of its counts when it holds many words."""
+    """``word`` (UTF-8), ``n`` and ``ending`` over all texts, counted in each task before the shuffle."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter = Counter()
-
-        def rows() -> pa.RecordBatch:
-            kinds = (pa.binary(), pa.int64(), pa.int32())
-            return pa.record_batch([pa.array(c, k) for c, k in zip((list(held), list(held.values()), list(map(ending, held))), kinds)], names=["word", "n", "ending"])
-
-        for batch in batches:
-            for text in batch.column("text"):
-                held.update(words_of(text.as_py()))
-                if len(held) > 500_000:
-                    yield rows()
-                    held.clear()
-        yield rows()
+        for part in _pools(batches):
+            words, numbers, _ = numbered_words(part.column("text"))
+            columns = [words, pa.array(np.bincount(numbers)), pa.array(endings(words).astype(np.int32))]
+            yield pa.record_batch(columns, names=["word", "n", "ending"])
 
     parts = docs.select("text").mapInArrow(counted, "word binary, n long, ending int")
     return parts.groupBy("word").agg(F.sum("n").alias("n"), F.first("ending").alias("ending"))
@@ -113,14 +117,14 @@ class Lexicon:
         fixed = np.where(inner < 0, logs - norms[endings], 0.0)
         return cls(dict(zip(words, range(len(words)))), group, inner, logs - math.log10(tokens + 0.1 * (types + 1)), fixed, norms, tokens, types)
 
-    def look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def look_up(self, words: list[bytes] | pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Places (-1 for words that aren't here), and the class and inner number of each word."""
-        at = np.fromiter(map(self.places.get, words, repeat(-1)), np.int64, len(words))
-        if not len(self.group):
-            return at, np.array([CLASSES + ending(w) for w in words]), at
-        group, inner = self.group[at], np.where(at < 0, -1, self.inner[at])
-        others = np.flatnonzero(at < 0)
-        group[others] = np.fromiter(map(_ending, [words[i][-2:] for i in others.tolist()]), np.int64, len(others)) + CLASSES
+        if isinstance(words, list):
+            words = pa.array(words, pa.binary())
+        # Places are in the order of the words.
+        at = pc.index_in(words, pa.array(self.places, pa.binary())).fill_null(-1).to_numpy().astype(np.int64)
+        known, group, inner = at >= 0, CLASSES + endings(words), np.full(len(words), -1)
+        group[known], inner[known] = self.group[at[known]], self.inner[at[known]]
         return at, group, inner
 
 
@@ -256,9 +260,8 @@ class GatedModel:
             grads[1][:, : 2 * STATE] += own @ gated[: 2 * STATE].T
             grads[1][:, 2 * STATE :] += reset_state @ to_new.T
             found.append(gated)
-        ids, size = np.concatenate(symbols), len(grads[0])
-        for i, part in enumerate(np.concatenate(found[::-1], axis=1)):
-            grads[0][:, i] += np.bincount(ids, part, size)
+        ids, size = np.concatenate(symbols).astype(np.intp), len(grads[0])
+        grads[0] += np.array([np.bincount(ids, part, size) for part in np.concatenate(found[::-1], axis=1)]).T
 
 
 def _windows(documents: list[tuple[np.ndarray, np.ndarray]], size: int = WINDOW) -> Iterator[tuple]:
@@ -334,11 +337,13 @@ def train(docs: DataFrame, lexicon: Lexicon, rate: float = 0.01, side_by_side: i
         def trained(batches: Iterator[pa.RecordBatch], started=started) -> Iterator[pa.RecordBatch]:
             own = GatedModel([w.copy() for w in started])
             trainer, tokens, held = Trainer(own, rate, side_by_side * WINDOW // 2), 0, []
-            for batch in batches:
-                for text in batch.column("text"):
-                    group, inner = (x.astype(np.int16) for x in lexicon.look_up(words_of(text.as_py()))[1:])
-                    held += [(group[i : i + STRETCH], inner[i : i + STRETCH]) for i in range(0, len(group), STRETCH)]
-                    tokens += len(group)
+            for part in _pools(batches):
+                words, numbers, edges = numbered_words(part.column("text"))
+                group, inner = (x.astype(np.int16)[numbers] for x in lexicon.look_up(words)[1:])
+                tokens += len(numbers)
+                for start, end in pairwise(edges.tolist()):
+                    cuts = [*range(start, end, STRETCH), end]
+                    held += [(group[a:b], inner[a:b]) for a, b in pairwise(cuts)]
                     if len(held) >= POOL:
                         for some in _by_length(held, side_by_side):
                             trainer.read(some)
@@ -401,42 +406,30 @@ def language_scores(docs: DataFrame, training: DataFrame, side_by_side: int = 25
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each document and one for each of its words that has to be looked up. Only a
         document's own row has scores; its key begins with a space, as no word does."""
-        held: list[tuple] = []
-
-        def rows() -> pa.RecordBatch:
-            ids, row, here, rare, norms, by_counts, by_share, documents = zip(*held)
-            logs = score_documents(model, documents) / math.log(10) + by_share
-            own, more = np.arange(len(held)), [len(r) for r in rare]
-            owner = np.concatenate([own, np.repeat(own, more)])
-            lacks = np.arange(len(owner)) >= len(own)
+        for part in _pools(batches):
+            words, numbers, edges = numbered_words(part.column("text"))
+            at, group, inner = lexicon.look_up(words)
+            classes, within = group.astype(np.int16)[numbers], inner.astype(np.int16)[numbers]
+            logs = score_documents(model, [(classes[a:b], within[a:b]) for a, b in pairwise(edges.tolist())]) / math.log(10)
+            size, places, owner = part.num_rows, at[numbers], np.repeat(np.arange(part.num_rows), np.diff(edges))
+            known = places >= 0
+            here, places = owner[known], places[known]
+            logs += np.bincount(here, lexicon.fixed[places], size)
+            # Each other word once for each document that has it.
+            others, times = np.unique(owner[~known] * len(words) + numbers[~known], return_counts=True)
+            holder, rare = np.divmod(others, len(words))
+            owner = np.concatenate([np.arange(size), holder])
+            lacks = np.arange(len(owner)) >= size
             columns = {
-                "word": pa.array([*(b" %d" % r for r in row), *chain.from_iterable(rare)], pa.binary()),
-                "doc_id": pa.array(ids, pa.int64()).take(pa.array(owner)),
-                "row": pa.array(np.array(row)[owner]),
-                "times": pa.array([*here, *chain.from_iterable(r.values() for r in rare)], pa.int64()),
-                "norm": pa.array(np.concatenate([np.zeros(len(own)), *norms])),
-                "base": pa.array(np.array(by_counts)[owner], mask=lacks),
+                "word": pa.concat_arrays([pa.array([b" %d" % r for r in part.column("row").to_pylist()], pa.binary()), words.take(pa.array(rare))]),
+                "doc_id": part.column("doc_id").take(pa.array(owner)),
+                "row": part.column("row").take(pa.array(owner)),
+                "times": pa.array(np.concatenate([np.bincount(here, minlength=size), times])),
+                "norm": pa.array(np.concatenate([np.zeros(size), lexicon.norms[group[rare] - CLASSES]])),
+                "base": pa.array(np.bincount(here, lexicon.base[places], size)[owner], pa.float64(), mask=lacks),
                 "score": pa.array(logs[owner], mask=lacks),
             }
-            return pa.record_batch(list(columns.values()), names=list(columns))
-
-        size = 0
-        for batch in batches:
-            for doc_id, row, text in zip(batch.column("doc_id").to_pylist(), batch.column("row").to_pylist(), batch.column("text")):
-                words = words_of(text.as_py())
-                if held and (len(held) == POOL or size + len(words) > POOL_WORDS):
-                    yield rows()
-                    held, size = [], 0
-                at, group, inner = lexicon.look_up(words)
-                others = np.flatnonzero(at < 0)
-                unknown, here = [words[i] for i in others.tolist()], at[at >= 0]
-                # Both keep the order in which the words first occur.
-                rare, endings = Counter(unknown), dict(zip(unknown, (group[others] - CLASSES).tolist()))
-                sums = float(lexicon.base[here].sum()), float(lexicon.fixed[here].sum())
-                held.append((doc_id, row, len(here), rare, lexicon.norms[list(endings.values())] if rare else [], *sums, (group.astype(np.int16), inner.astype(np.int16))))
-                size += len(words)
-        if held:
-            yield rows()
+            yield pa.record_batch(list(columns.values()), names=list(columns))
 
     # A row's key comes from its content, so a task that runs again gives its words the same one. Equal
     # rows of a task share a key: their sums are split evenly, and each gets its row back.
