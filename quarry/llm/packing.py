@@ -73,17 +73,16 @@ def _tail(pieces: list[tuple], length: int) -> Iterator[tuple]:
                 sequence, offset, size = sequence + 1, 0, 1 << (left.bit_length() - 1)
 
 
-def _balance(docs: DataFrame, shares: dict[str, float] | None) -> DataFrame:
-    """For each part and source, ``share`` (the source's target) and ``credit``: the characters that
-    it is owed from the parts before. One row for each source of a part."""
+def _balance(docs: DataFrame, shares: dict[str, float] | None, total: int) -> DataFrame:
+    """For each part and source, ``share`` (the source's target) and ``credit``: the characters, of
+    ``total`` in all, that it is owed from the parts before. One row for each source of a part."""
     held = docs.groupBy("part", "source").agg(F.sum(F.length("text") + 1).cast("double").alias("chars"))
-    total = held.agg(F.sum("chars")).first()[0] or 1.0
     parts = held.groupBy("part").agg(F.sum("chars").alias("all"))
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("part", F.coalesce(F.sum("all").over(earlier.orderBy("part")), F.lit(0.0)).alias("before"))
     own = F.coalesce(F.sum("chars").over(earlier.partitionBy("source").orderBy("part")), F.lit(0.0))
     if shares is None:
-        share = F.sum("chars").over(Window.partitionBy("source")) / total
+        share = F.sum("chars").over(Window.partitionBy("source")) / F.lit(float(total or 1))
     else:
         weight = sum(shares.values())
         share = F.coalesce(F.create_map(*[F.lit(x) for k, v in shares.items() for x in (k, v / weight)])[F.col("source")], F.lit(0.0))
@@ -113,9 +112,10 @@ def pack(
     """
     model = read_tokenizer(tokenizer)
     rows = texts(docs, F.col("source").cast("string").alias("source")).withColumn("doc_id", F.col("doc_id").cast("long"))
-    count = max(1, round((rows.agg(F.sum(F.length("text") + 1)).first()[0] or 0) / part_chars))
+    total = rows.agg(F.sum(F.length("text") + 1)).first()[0] or 0
+    count = max(1, round(total / part_chars))
     dealt = rows.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")).withColumn("source", F.coalesce("source", F.lit("")))
-    plans = _balance(dealt, shares)
+    plans = _balance(dealt, shares, total)
     stream = plans.select("part", F.lit(0).cast("long").alias("order"), F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("string").alias("text"), "source", "share", "credit")
     stream = stream.unionByName(dealt.select("part", F.xxhash64("doc_id").alias("order"), "doc_id", "text", "source"), allowMissingColumns=True)
     # A task takes many parts one after the other where there are more parts than Spark can well track tasks.
@@ -135,10 +135,10 @@ def pack(
                     last = []
                 last.append(piece)
                 if len(out) >= 50_000:
-                    yield _rows(out, now, kind)
+                    yield _rows(out, now)
                     out = []
             full = sum(p[2] for p in last) == length
-            yield _rows(out + (last if full else list(_tail(last, length))), now, kind)
+            yield _rows(out + (last if full else list(_tail(last, length))), now)
 
         for batch in batches:
             columns = [batch.column(c) for c in ("part", "doc_id", "text", "source", "share", "credit")]
@@ -151,19 +151,18 @@ def pack(
                     shares_[source], credit[source] = share, owed
                     continue
                 whole = text.as_py()
-                ids = encode(whole)
-                chars, tokens = chars + len(whole) + 1, tokens + len(ids) // kind.itemsize
-                queues.setdefault(source, []).append((doc_id, source, ids, len(ids) // kind.itemsize))
+                ids = np.frombuffer(encode(whole), kind).astype("<u4")
+                chars, tokens = chars + len(whole) + 1, tokens + len(ids)
+                queues.setdefault(source, []).append((doc_id, source, ids, len(ids)))
         if queues:
             yield from finish()
 
     return in_parts.mapInArrow(packed, PIECE)
 
 
-def _rows(pieces: list[tuple], part: int, kind: np.dtype) -> pa.RecordBatch:
-    size = kind.itemsize
+def _rows(pieces: list[tuple], part: int) -> pa.RecordBatch:
     rows = [
-        (doc_id, start, take, zlib.crc32(np.frombuffer(ids, kind, take, start * size).astype("<u4").tobytes()), n, (part << 32) + sequence, offset, source)
+        (doc_id, start, take, zlib.crc32(ids[start : start + take]), n, (part << 32) + sequence, offset, source)
         for (doc_id, source, ids, n), start, take, sequence, offset in pieces
     ]
     kinds = [*[pa.int64()] * 7, pa.string()]

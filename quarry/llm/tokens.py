@@ -78,8 +78,10 @@ class Encoder:
         for place, sign in CUTS:
             cut = place.sub(sign, cut)
         words = cut.split(" ")
-        new = set(words).difference(self.words)
-        if new:
+        ids = list(map(self.words.get, words))
+        missing = [i for i, found in enumerate(ids) if found is None]
+        if missing:
+            new = {words[i] for i in missing}
             if len(self.words) + len(new) > self.most // 2:
                 self.words, self.older, new = {}, self.words, set(words)
             known = {w: self.older[w] for w in new if w in self.older}
@@ -87,7 +89,9 @@ class Encoder:
             new.difference_update(known)
             if new and not self._learn(list(new)):
                 return self._ids(text)[0].tobytes() + self.end
-        return b"".join(map(self.words.__getitem__, words)) + self.end
+            for i in missing:
+                ids[i] = self.words[words[i]]
+        return b"".join(ids) + self.end
 
 
 @lru_cache(maxsize=1)
